@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.plans import fantasy, matches
+from scorekeep.plans import fantasy, matches, predictions, sheets
 from scorekeep.rules import DEFAULT_RULES
 from scorekeep.sources import files
 from scorekeep.sources.tables import Tables
@@ -215,3 +215,104 @@ def idle_roster_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _League(spark, data_dir)
     return fantasy.player_ownership(lg.slots(), lg.season_points(lg.points()))
+
+
+# ---------------------------------------------------------------------------------------
+# Sheets and pick'em contests
+
+def sheet_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.sheet_predictors(Tables(spark, data_dir).sheet_rows())
+
+
+def sheet_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks of every contest tab; unreadable rows and cells are first written to the
+    sheet quarantine table."""
+    parsed = sheets.parse_tabs(Tables(spark, data_dir).sheet_rows()).persist()
+    try:
+        files.write_table(
+            sheets.quarantine_from_parsed(parsed), workspace.output_path(spark, "sheet_quarantine")
+        )
+        path = workspace.output_path(spark, "sheet_picks")
+        files.write_table(sheets.picks_from_parsed(parsed), path)
+    finally:
+        parsed.unpersist()
+    return files.read_table(spark, path)
+
+
+def sheet_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.sheet_quarantine(Tables(spark, data_dir).sheet_rows())
+
+
+def sheet_range_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sheets.sheet_range_overflow(t.sheet_rows(), t.contests())
+
+
+def contest_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    parsed = sheets.parse_tabs(t.sheet_rows())
+    return sheets.contest_participation(parsed, sheets.picks_from_parsed(parsed), t.contests())
+
+
+def group_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.group_survivors(_League(spark, data_dir).player_matches())
+
+
+def playoff_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.playoff_results(_League(spark, data_dir).player_matches())
+
+
+class _Contests(_League):
+    def picks(self) -> DataFrame:
+        return sheets.sheet_picks(self.tables.sheet_rows())
+
+    def group_scores(self, picks: DataFrame, pm: DataFrame) -> DataFrame:
+        return predictions.group_round_scores(
+            picks, self.tables.contests(), predictions.group_survivors(pm, self.rules), self.rules
+        )
+
+    def scored_playoff(self, picks: DataFrame, pm: DataFrame) -> DataFrame:
+        return predictions.scored_playoff_picks(
+            picks, self.tables.contests(), predictions.playoff_results(pm, self.rules), self.rules
+        )
+
+    def rounds(self) -> DataFrame:
+        picks, pm = self.picks(), self.player_matches()
+        return predictions.round_scores(
+            self.group_scores(picks, pm),
+            predictions.playoff_round_scores(self.scored_playoff(picks, pm)),
+        )
+
+
+def group_round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    return c.group_scores(c.picks(), c.player_matches())
+
+
+def playoff_round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    return predictions.playoff_round_scores(c.scored_playoff(c.picks(), c.player_matches()))
+
+
+def score_pick_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    return predictions.score_pick_accuracy(c.scored_playoff(c.picks(), c.player_matches()))
+
+
+def contest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboards of every contest, published as CSV per contest by score descending."""
+    board = predictions.contest_leaderboards(_Contests(spark, data_dir).rounds())
+    path = workspace.output_path(spark, "contest_leaderboards")
+    files.write_csv(
+        board, path, partition_by=["contest_id"], order_by=[F.col("score").desc(), "predictor"]
+    )
+    return files.read_csv(spark, path, schemas.LEADERBOARD).select(*schemas.LEADERBOARD.fieldNames())
+
+
+def predictor_round_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.predictor_round_table(_Contests(spark, data_dir).rounds())
+
+
+def pick_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = Tables(spark, data_dir).sheet_rows()
+    return predictions.pick_consensus(sheets.sheet_picks(rows), sheets.sheet_predictors(rows))

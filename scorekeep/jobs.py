@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.plans import fantasy, matches, predictions, sheets
+from scorekeep.plans import analytics, audits, fantasy, matches, model, predictions, ratings, sheets
 from scorekeep.rules import DEFAULT_RULES
 from scorekeep.sources import files
 from scorekeep.sources.tables import Tables
@@ -316,3 +316,81 @@ def predictor_round_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Tables(spark, data_dir).sheet_rows()
     return predictions.pick_consensus(sheets.sheet_picks(rows), sheets.sheet_predictors(rows))
+
+
+# ---------------------------------------------------------------------------------------
+# Event and player reports
+
+
+def _scored(lg: _League) -> DataFrame:
+    return matches.scored_matches(lg.classified())
+
+
+def event_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_round_summary(_scored(_League(spark, data_dir)))
+
+
+def event_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_champions(_scored(_League(spark, data_dir)))
+
+
+def _points_extra(lg: _League) -> DataFrame:
+    return fantasy.player_event_points(lg.player_matches(), lg.rules, extra=True)
+
+
+def event_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_placements(_points_extra(_League(spark, data_dir)))
+
+
+def player_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.player_career_stats(_points_extra(_League(spark, data_dir)))
+
+
+def event_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_players_approx(_League(spark, data_dir).player_matches())
+
+
+def event_points_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_points_quantiles_approx(_League(spark, data_dir).points())
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.head_to_head(_scored(_League(spark, data_dir)))
+
+
+def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _League(spark, data_dir)
+    classified = lg.classified()
+    return analytics.player_win_streaks(lg.player_matches(classified), matches.scored_matches(classified))
+
+
+def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _League(spark, data_dir)
+    classified = lg.classified()
+    return analytics.player_rolling_form(lg.player_matches(classified), matches.scored_matches(classified))
+
+
+def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.player_elo_ratings(spark, _scored(_League(spark, data_dir)))
+
+
+def series_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _League(spark, data_dir)
+    classified = lg.classified()
+    return model.series_winner_model(lg.player_matches(classified), matches.scored_matches(classified))
+
+
+# ---------------------------------------------------------------------------------------
+# Audits
+
+
+def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.score_corrections(Tables(spark, data_dir).match_log())
+
+
+def late_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_fetch_report(Tables(spark, data_dir).match_log())
+
+
+def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.tag_variants(Tables(spark, data_dir).match_log())

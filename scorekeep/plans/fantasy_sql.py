@@ -84,3 +84,146 @@ league_standings AS (
 """
 
 LEAGUE_STANDINGS_SQL = f"WITH {LEAGUE_STANDINGS_CTE} SELECT * FROM league_standings"
+
+LEAGUE_MEMBERS_CTE = """
+members AS (
+  SELECT league_id, season_id, team, player, count(*) AS listed
+  FROM roster_slots GROUP BY league_id, season_id, team, player
+),
+leagues AS (SELECT DISTINCT league_id, season_id FROM roster_slots),
+pairs AS (SELECT DISTINCT season_id, event_id FROM season_events)
+"""
+
+LEAGUE_RESULTS_SQL = f"""
+WITH {LEAGUE_STANDINGS_CTE}, {LEAGUE_MEMBERS_CTE},
+on_team AS (
+  SELECT m.league_id, m.player, m.team,
+         CAST(coalesce(sp.round_points, 0) * m.listed AS BIGINT) AS round_points,
+         CAST(coalesce(sp.won_games, 0) * m.listed AS BIGINT) AS won_games,
+         CAST(coalesce(sp.lost_games, 0) * m.listed AS BIGINT) AS lost_games,
+         CAST(coalesce(sp.points, 0) * m.listed AS BIGINT) AS points
+  FROM members m LEFT JOIN season_points sp ON sp.season_id = m.season_id AND sp.player = m.player
+),
+no_team AS (
+  SELECT l.league_id, sp.player, 'no team' AS team, sp.round_points, sp.won_games,
+         sp.lost_games, sp.points
+  FROM leagues l JOIN season_points sp ON sp.season_id = l.season_id
+  WHERE NOT EXISTS (SELECT 1 FROM roster_slots s WHERE s.league_id = l.league_id AND s.player = sp.player)
+),
+all_rows AS (SELECT * FROM on_team UNION ALL SELECT * FROM no_team)
+SELECT r.*, CAST(row_number() OVER (PARTITION BY r.league_id
+        ORDER BY st.rank ASC NULLS LAST, r.points DESC, r.player, r.team) AS BIGINT) AS position
+FROM all_rows r LEFT JOIN league_standings st ON st.league_id = r.league_id AND st.team = r.team
+"""
+
+LEAGUE_EVENT_ROWS_CTE = f"""
+{PLAYER_EVENT_POINTS_CTE}, {ROSTER_SLOTS_CTE}, {LEAGUE_MEMBERS_CTE},
+league_event_on_team AS (
+  SELECT m.league_id, pr.event_id, m.player, m.team,
+         CAST(coalesce(p.round_points, 0) * m.listed AS BIGINT) AS round_points,
+         CAST(coalesce(p.won_games, 0) * m.listed AS BIGINT) AS won_games,
+         CAST(coalesce(p.lost_games, 0) * m.listed AS BIGINT) AS lost_games,
+         CAST(coalesce(p.points, 0) * m.listed AS BIGINT) AS points
+  FROM members m JOIN pairs pr ON pr.season_id = m.season_id
+  LEFT JOIN player_event_points p ON p.event_id = pr.event_id AND p.player = m.player
+),
+league_event_no_team AS (
+  SELECT l.league_id, pr.event_id, p.player, 'no team' AS team,
+         p.round_points, p.won_games, p.lost_games, p.points
+  FROM leagues l JOIN pairs pr ON pr.season_id = l.season_id
+  JOIN player_event_points p ON p.event_id = pr.event_id
+  WHERE NOT EXISTS (SELECT 1 FROM roster_slots s WHERE s.league_id = l.league_id AND s.player = p.player)
+),
+league_event_team_points AS (
+  SELECT league_id, event_id, team, CAST(sum(points) AS BIGINT) AS points
+  FROM league_event_on_team GROUP BY league_id, event_id, team
+)
+"""
+
+LEAGUE_EVENT_RESULTS_SQL = f"""
+WITH {LEAGUE_EVENT_ROWS_CTE}
+SELECT * FROM league_event_on_team UNION ALL SELECT * FROM league_event_no_team
+"""
+
+LEAGUE_EVENT_TEAM_POINTS_SQL = f"WITH {LEAGUE_EVENT_ROWS_CTE} SELECT * FROM league_event_team_points"
+
+STANDINGS_HISTORY_SQL = f"""
+WITH {LEAGUE_EVENT_ROWS_CTE},
+event_first AS (SELECT event_id, min(played_at) AS fp FROM current GROUP BY event_id),
+ordered AS (
+  SELECT pr.season_id, pr.event_id,
+         row_number() OVER (PARTITION BY pr.season_id ORDER BY ef.fp ASC NULLS LAST, pr.event_id) AS event_no
+  FROM pairs pr LEFT JOIN event_first ef USING (event_id)
+),
+teams AS (SELECT DISTINCT league_id, season_id, team FROM roster_slots),
+cum AS (
+  SELECT t.league_id, o.event_no, o.event_id, t.team,
+    CAST((SELECT coalesce(sum(l.points), 0) FROM league_event_team_points l
+           JOIN ordered o2 ON o2.event_id = l.event_id AND o2.season_id = t.season_id
+          WHERE l.league_id = t.league_id AND l.team = t.team AND o2.event_no <= o.event_no)
+         AS BIGINT) AS points
+  FROM teams t JOIN ordered o ON o.season_id = t.season_id
+)
+SELECT c.league_id, CAST(c.event_no AS BIGINT) AS event_no, c.event_id, c.team, c.points,
+  CAST(floor((2 * (SELECT count(*) FROM cum o WHERE o.league_id = c.league_id
+                     AND o.event_no = c.event_no AND o.points > c.points)
+              + (SELECT count(*) FROM cum o WHERE o.league_id = c.league_id
+                   AND o.event_no = c.event_no AND o.points = c.points) + 1) / 2) AS BIGINT) AS rank
+FROM cum c
+"""
+
+STANDINGS_WITH_LOGOS_SQL = f"""
+WITH {LEAGUE_STANDINGS_CTE}
+SELECT s.*, l.logo FROM league_standings s LEFT JOIN team_logos l ON l.team = s.team
+"""
+
+IDLE_ROSTER_PLAYERS_SQL = f"""
+WITH {PLAYER_EVENT_POINTS_CTE}, {ROSTER_SLOTS_CTE}
+SELECT DISTINCT s.league_id, s.team, s.player
+FROM roster_slots s
+WHERE NOT EXISTS (
+  SELECT 1 FROM player_event_points p JOIN season_events se ON se.event_id = p.event_id
+  WHERE se.season_id = s.season_id AND p.player = s.player)
+"""
+
+PLAYER_OWNERSHIP_SQL = f"""
+WITH {LEAGUE_STANDINGS_CTE}
+SELECT s.season_id, s.player, CAST(count(DISTINCT s.league_id) AS BIGINT) AS leagues,
+       CAST(coalesce(max(sp.points), 0) AS BIGINT) AS points
+FROM roster_slots s LEFT JOIN season_points sp ON sp.season_id = s.season_id AND sp.player = s.player
+GROUP BY s.season_id, s.player
+"""
+
+ROSTER_ANOMALIES_SQL = f"""
+WITH {ROSTER_SLOTS_CTE},
+slot_lines AS (
+  SELECT l.league_id, h.teams, string_split(l.line, ', ') AS parts
+  FROM lines l JOIN headers h USING (league_id) WHERE l.n > 1
+),
+shape AS (
+  SELECT league_id, count(*) AS slots,
+         sum(len(list_filter(parts[1:len(teams)], lambda c: c = ''))
+             + greatest(len(teams) - len(parts), 0)) AS empty_cells
+  FROM slot_lines GROUP BY league_id
+),
+multi AS (
+  SELECT league_id, count(*) AS multi_team_players FROM (
+    SELECT league_id, player FROM roster_slots GROUP BY league_id, player
+    HAVING count(DISTINCT team) >= 2) GROUP BY league_id
+),
+caps AS (
+  SELECT league_id, count(*) AS capitalised FROM roster_slots WHERE player <> lower(player)
+  GROUP BY league_id
+),
+all_leagues AS (SELECT DISTINCT league_id FROM roster_lines)
+SELECT a.league_id,
+  CAST(coalesce(len(h.teams), 0) AS BIGINT) AS teams,
+  CAST(coalesce(sh.slots, 0) AS BIGINT) AS slots,
+  CAST(coalesce(sh.empty_cells, 0) AS BIGINT) AS empty_cells,
+  CAST(coalesce(c.capitalised, 0) AS BIGINT) AS capitalised,
+  CAST(coalesce(m.multi_team_players, 0) AS BIGINT) AS multi_team_players,
+  coalesce(sh.empty_cells, 0) = 0 AND coalesce(c.capitalised, 0) = 0
+    AND coalesce(m.multi_team_players, 0) = 0 AS ok
+FROM all_leagues a LEFT JOIN headers h USING (league_id) LEFT JOIN shape sh USING (league_id)
+LEFT JOIN caps c USING (league_id) LEFT JOIN multi m USING (league_id)
+"""

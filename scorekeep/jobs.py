@@ -15,6 +15,7 @@ from scorekeep.plans import analytics, audits, fantasy, matches, model, predicti
 from scorekeep.rules import DEFAULT_RULES
 from scorekeep.sources import files
 from scorekeep.sources.tables import Tables
+from scorekeep.streaming import jobs as streaming_jobs
 
 
 class _League:
@@ -394,3 +395,19 @@ def late_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.tag_variants(Tables(spark, data_dir).match_log())
+
+
+# ---------------------------------------------------------------------------------------
+# Streams over the fetch files of a folder
+
+
+def match_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.match_upsert_stream(spark, data_dir)
+
+
+def live_league_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.live_league_standings_stream(spark, data_dir)
+
+
+def daily_match_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.daily_match_counts_stream(spark, data_dir)

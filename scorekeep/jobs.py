@@ -165,6 +165,7 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
             path,
             partition_by=["league_id"],
             order_by=[F.col("points").desc(), F.col("team")],
+            small_keys=True,
         )
     finally:
         classified.unpersist()
@@ -178,7 +179,9 @@ def league_results(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = lg.slots()
     results = fantasy.league_results(slots, season, fantasy.league_standings(slots, season))
     path = workspace.output_path(spark, "league_results")
-    files.write_csv(results, path, partition_by=["league_id"], order_by=["position"])
+    files.write_csv(
+        results, path, partition_by=["league_id"], order_by=["position"], small_keys=True
+    )
     return files.read_csv(spark, path, schemas.RESULTS).select(*schemas.RESULTS.fieldNames())
 
 
@@ -305,7 +308,11 @@ def contest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     board = predictions.contest_leaderboards(_Contests(spark, data_dir).rounds())
     path = workspace.output_path(spark, "contest_leaderboards")
     files.write_csv(
-        board, path, partition_by=["contest_id"], order_by=[F.col("score").desc(), "predictor"]
+        board,
+        path,
+        partition_by=["contest_id"],
+        order_by=[F.col("score").desc(), "predictor"],
+        small_keys=True,
     )
     return files.read_csv(spark, path, schemas.LEADERBOARD).select(*schemas.LEADERBOARD.fieldNames())
 

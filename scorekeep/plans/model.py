@@ -74,7 +74,11 @@ FEATURES = ["share_a", "share_b", "share_diff", "experience_diff", "round_value"
 def series_winner_model(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
     """Held-out predictions: per later match, the probability that side A wins, the
     predicted winner and the actual one."""
-    feats = series_features(player_matches, scored).withColumn("t", F.unix_micros("played_at"))
+    feats = (
+        series_features(player_matches, scored)
+        .withColumn("t", F.unix_micros("played_at"))
+        .persist()
+    )
     cut = feats.approxQuantile("t", [TRAIN_SHARE], 0.001)[0]
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(feats.filter(F.col("t") <= cut))

@@ -120,7 +120,7 @@ def live_league_standings_stream(
         )
         (
             fresh.unionByName(markers)
-            .repartition("event_id")
+            .hint("rebalance", "event_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_id")
@@ -191,7 +191,7 @@ def daily_match_counts_stream(
             fresh.unionByName(markers)
             .groupBy("day")
             .agg(F.sum("matches").alias("matches"), F.sum("games").alias("games"))
-            .repartition("day")
+            .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

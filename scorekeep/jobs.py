@@ -367,15 +367,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    lg = _League(spark, data_dir)
-    classified = lg.classified()
-    return analytics.player_win_streaks(lg.player_matches(classified), matches.scored_matches(classified))
+    return analytics.player_win_streaks(_scored(_League(spark, data_dir)))
 
 
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    lg = _League(spark, data_dir)
-    classified = lg.classified()
-    return analytics.player_rolling_form(lg.player_matches(classified), matches.scored_matches(classified))
+    return analytics.player_rolling_form(_scored(_League(spark, data_dir)))
 
 
 def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,9 +379,7 @@ def player_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    lg = _League(spark, data_dir)
-    classified = lg.classified()
-    return model.series_winner_model(lg.player_matches(classified), matches.scored_matches(classified))
+    return model.series_winner_model(_scored(_League(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.operators.runs import rolling_share, win_runs
+from scorekeep.plans.matches import mirror_sides
 
 # Nominal entries of the distinct-count sketch: exact up to 2^14 distinct players per
 # event and a relative standard error of 1/128 above that.
@@ -126,28 +127,24 @@ def head_to_head(scored: DataFrame) -> DataFrame:
     )
 
 
-def _played_rows(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
-    """Player rows of valid matches with a known play time, with the calendar day."""
-    times = scored.select("match_id", "played_at").filter(F.col("played_at").isNotNull())
-    return player_matches.join(times, "match_id").withColumn(
-        "day", F.to_date("played_at")
+def played_rows(scored: DataFrame) -> DataFrame:
+    """Player rows of valid matches with a known play time, with the calendar day.  The
+    play time rides along the side mirroring, so no join back to the matches is needed."""
+    return (
+        mirror_sides(scored.filter(F.col("played_at").isNotNull()), keep=("played_at",))
+        .withColumn("day", F.to_date("played_at"))
+        .withColumn("win", F.col("won") > F.col("lost"))
     )
 
 
 PLAY_ORDER = ["played_at", "match_id", "side"]
 
 
-def player_win_streaks(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
-    rows = _played_rows(player_matches, scored).withColumn(
-        "win", F.col("won") > F.col("lost")
-    )
-    return win_runs(rows, "player", PLAY_ORDER, "win", "day")
+def player_win_streaks(scored: DataFrame) -> DataFrame:
+    return win_runs(played_rows(scored), "player", PLAY_ORDER, "win", "day")
 
 
-def player_rolling_form(player_matches: DataFrame, scored: DataFrame, size: int = 10) -> DataFrame:
-    rows = _played_rows(player_matches, scored).withColumn(
-        "win", F.col("won") > F.col("lost")
-    )
-    return rolling_share(rows, "player", PLAY_ORDER, "win", "day", size).select(
+def player_rolling_form(scored: DataFrame, size: int = 10) -> DataFrame:
+    return rolling_share(played_rows(scored), "player", PLAY_ORDER, "win", "day", size).select(
         "match_id", "side", "player", "played_at", "n", F.col("share").alias("form")
     )

@@ -15,19 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.operators.runs import running_counts
+from scorekeep.plans.analytics import PLAY_ORDER, played_rows
 
 TRAIN_SHARE = 0.8
 
 
-def prior_records(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
+def prior_records(scored: DataFrame) -> DataFrame:
     """Per (match, side): series played and won by the player before this match."""
-    times = scored.select("match_id", "played_at").filter(F.col("played_at").isNotNull())
-    rows = (
-        player_matches.join(times, "match_id")
-        .withColumn("day", F.to_date("played_at"))
-        .withColumn("win", F.col("won") > F.col("lost"))
-    )
-    counted = running_counts(rows, "player", ["played_at", "match_id", "side"], "win", "day")
+    counted = running_counts(played_rows(scored), "player", PLAY_ORDER, "win", "day")
     return counted.select(
         "match_id",
         "side",
@@ -41,8 +36,8 @@ def _share(wins: str, n: str) -> F.Column:
     return (F.col(wins) + F.lit(1.0)) / (F.col(n) + F.lit(2.0))
 
 
-def series_features(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
-    prior = prior_records(player_matches, scored)
+def series_features(scored: DataFrame) -> DataFrame:
+    prior = prior_records(scored)
     a = prior.filter(F.col("side") == "A").select(
         "match_id", F.col("prior_n").alias("n_a"), F.col("prior_wins").alias("w_a")
     )
@@ -71,11 +66,11 @@ def series_features(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
 FEATURES = ["share_a", "share_b", "share_diff", "experience_diff", "round_value"]
 
 
-def series_winner_model(player_matches: DataFrame, scored: DataFrame) -> DataFrame:
+def series_winner_model(scored: DataFrame) -> DataFrame:
     """Held-out predictions: per later match, the probability that side A wins, the
     predicted winner and the actual one."""
     feats = (
-        series_features(player_matches, scored)
+        series_features(scored)
         .withColumn("t", F.unix_micros("played_at"))
         .persist()
     )
@@ -83,7 +78,7 @@ def series_winner_model(player_matches: DataFrame, scored: DataFrame) -> DataFra
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(feats.filter(F.col("t") <= cut))
     test = assembler.transform(feats.filter(F.col("t") > cut))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25).fit(train)
     scored_test = model.transform(test)
     p_a = F.get(vector_to_array(F.col("probability")), 1)
     return scored_test.select(

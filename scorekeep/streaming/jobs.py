@@ -47,7 +47,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 
 def _merge_batch(table: CurrentMatchesTable, batch: DataFrame, batch_id: int) -> None:
-    table.merge(latest_per_key(batch, ["match_id"], "fetched_at"), batch_id)
+    table.merge(batch, batch_id)
+
+
+def _newest_fetches(batch: DataFrame) -> DataFrame:
+    """The batch reduced to the newest fetch per match, kept for the several passes a
+    batch handler makes over it (a micro-batch is otherwise re-read for each)."""
+    return latest_per_key(batch, ["match_id"], "fetched_at").persist()
 
 
 def match_upsert_stream(
@@ -63,12 +69,20 @@ def match_upsert_stream(
     table = CurrentMatchesTable(spark, out_dir or out, buckets)
     _run(
         fetch_stream(spark, source_dir, max_files),
-        lambda batch, batch_id: _merge_batch(table, batch, batch_id),
+        lambda batch, batch_id: _upsert(table, batch, batch_id),
         checkpoint or cp,
     )
     return table.read()
 
 
+def _upsert(table: CurrentMatchesTable, batch: DataFrame, batch_id: int) -> None:
+    newest = _newest_fetches(batch)
+    try:
+        _merge_batch(table, newest, batch_id)
+    finally:
+        newest.unpersist()
+
+
 # ---------------------------------------------------------------------------------------
 # Live league standings
 
@@ -106,7 +120,7 @@ def live_league_standings_stream(
     slots = fantasy.roster_slots(tables.roster_lines())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = latest_per_key(batch, ["match_id"], "fetched_at")
+        batch = _newest_fetches(batch)
         _merge_batch(table, batch, batch_id)
         events = batch.select("event_id").distinct()
         current = table.read().join(events, "event_id", "left_semi")
@@ -131,6 +145,7 @@ def live_league_standings_stream(
             slots, fantasy.season_points(points, tables.season_events())
         )
         standings.write.mode("overwrite").parquet(standings_path)
+        batch.unpersist()
 
     _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
     return spark.read.schema(schemas.STANDINGS).parquet(standings_path)
@@ -171,7 +186,7 @@ def daily_match_counts_stream(
     counts_path = f"{out}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = latest_per_key(batch, ["match_id"], "fetched_at")
+        batch = _newest_fetches(batch)
         ids = batch.select("match_id")
         before = table.read().join(ids, "match_id", "left_semi").select("played_at")
         days = (
@@ -198,6 +213,7 @@ def daily_match_counts_stream(
             .parquet(counts_path)
         )
         days.unpersist()
+        batch.unpersist()
 
     _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
     return (

@@ -281,10 +281,8 @@ class _Contests(_League):
         )
 
     def rounds(self) -> DataFrame:
-        picks, pm = self.picks(), self.player_matches()
-        return predictions.round_scores(
-            self.group_scores(picks, pm),
-            predictions.playoff_round_scores(self.scored_playoff(picks, pm)),
+        return predictions.contest_round_scores(
+            self.picks(), self.tables.contests(), self.player_matches(), self.rules
         )
 
 

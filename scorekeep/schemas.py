@@ -124,3 +124,11 @@ LEADERBOARD = T.StructType(
         T.StructField("place", T.LongType()),
     ]
 )
+
+DAILY_COUNTS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("matches", T.LongType()),
+        T.StructField("games", T.LongType()),
+    ]
+)

@@ -1,11 +1,16 @@
 """A copy-on-write table of current matches, merged by match_id.
 
-Rows are spread over a fixed number of hash buckets of ``match_id``.  A merge rewrites
-only the buckets that the incoming rows touch, into a new version folder, and then
-publishes a manifest naming the folder of every bucket.  Readers follow the newest
-manifest, so they never see a half-merged bucket.  A merge replayed with the same
-version starts again from the previous manifest and overwrites its own version, which
-makes replays harmless.
+Rows are spread over a fixed number of hash buckets of ``event_id``: a match belongs to
+one event, and fetches arrive for the events being played, so a batch of fetches touches
+the buckets of a few live events rather than every bucket.  A merge rewrites only the
+buckets that the incoming rows touch, into a new version folder, and then publishes a
+manifest naming the folder of every bucket.  Readers follow the newest manifest, so they
+never see a half-merged bucket.  A merge replayed with the same version starts again from
+the previous manifest and overwrites its own version, which makes replays harmless.
+
+Jobs that react to a batch read back only the touched buckets (:meth:`rows_for`,
+:meth:`events_for`), so the work of a batch follows the events it touches, not the size
+of the whole table.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ class CurrentMatchesTable:
         self.buckets = buckets
 
     def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("match_id"), F.lit(self.buckets)).cast("int"))
+        return df.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
 
     def _manifests(self) -> DataFrame | None:
         try:
@@ -43,20 +48,25 @@ class CurrentMatchesTable:
                 return None
             raise
 
-    def _manifest_before(self, version: int | None) -> dict[int, str]:
-        """Bucket -> folder of the newest manifest older than ``version`` (any when None).
+    def _manifest_before(self, version: int | None) -> tuple[int | None, dict[int, str]]:
+        """Version and bucket -> folder map of the newest manifest older than ``version``
+        (the newest of all when None).
 
         A manifest has at most ``buckets`` rows, so bringing it to the driver is bounded."""
         manifests = self._manifests()
         if manifests is None:
-            return {}
+            return None, {}
         if version is not None:
             manifests = manifests.filter(F.col("v") < version)
         newest = manifests.agg(F.max("v")).first()[0]
         if newest is None:
-            return {}
+            return None, {}
         rows = manifests.filter(F.col("v") == newest).select("bucket", "location").collect()
-        return {r["bucket"]: r["location"] for r in rows}
+        return newest, {r["bucket"]: r["location"] for r in rows}
+
+    def version_before(self, version: int | None = None) -> int | None:
+        """The newest merged version older than ``version`` (the newest of all when None)."""
+        return self._manifest_before(version)[0]
 
     def _read_locations(self, locations: list[str]) -> DataFrame:
         if not locations:
@@ -65,25 +75,53 @@ class CurrentMatchesTable:
 
     def read(self) -> DataFrame:
         """The current matches as of the newest manifest."""
-        return self._read_locations(sorted(self._manifest_before(None).values())).select(
+        return self._read_locations(sorted(self._manifest_before(None)[1].values())).select(
             *CURRENT_COLUMNS
         )
 
+    def _touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Buckets the events of ``rows`` fall in: at most ``buckets`` values."""
+        return sorted(
+            r["bucket"] for r in self._bucket(rows.select("event_id")).select("bucket").distinct().collect()
+        )
+
+    def _stored(self, keys: DataFrame, version: int, before: bool) -> DataFrame:
+        touched = self._touched_buckets(keys)
+        _, base = self._manifest_before(version if before else version + 1)
+        return self._read_locations([base[b] for b in touched if b in base])
+
+    def rows_for(self, keys: DataFrame, version: int, before: bool = False) -> DataFrame:
+        """Stored rows of the matches in ``keys`` (match_id, event_id) as of merge
+        ``version``, or as of the merge before it when ``before``; only the buckets of
+        their events are read."""
+        return self._stored(keys, version, before).join(
+            keys.select("match_id").distinct(), "match_id", "left_semi"
+        ).select(*CURRENT_COLUMNS)
+
+    def events_for(self, events: DataFrame, version: int) -> DataFrame:
+        """All stored matches of the events in ``events`` as of merge ``version``; only
+        the buckets of those events are read."""
+        return self._stored(events, version, before=False).join(
+            events.select("event_id").distinct(), "event_id", "left_semi"
+        ).select(*CURRENT_COLUMNS)
+
     def merge(self, rows: DataFrame, version: int) -> None:
         """Merge flattened fetch rows: per match_id the row with the greatest fetched_at
         wins, whether it is stored already or new."""
         incoming = self._bucket(rows.select(*CURRENT_COLUMNS))
-        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+        touched = self._touched_buckets(rows)
         if not touched:
             return
-        base = self._manifest_before(version)
+        _, base = self._manifest_before(version)
         stored = self._read_locations([base[b] for b in touched if b in base])
         merged = latest_per_key(
             self._bucket(stored).unionByName(incoming), ["match_id"], "fetched_at"
         )
         folder = f"{self.path}/data/v={version}"
+        # Rebalancing by bucket lets adaptive execution split a bucket holding a hot
+        # event over several tasks instead of writing it from one.
         (
-            merged.repartition("bucket")
+            merged.hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", "event_id", "match_id")
             .write.mode("overwrite")
             .partitionBy("bucket")

@@ -108,9 +108,9 @@ def live_league_standings_stream(
     """League standings kept current while fetches stream in.
 
     Per batch: merge the fetches into the current-matches table, recompute fantasy points
-    of the events the batch touched (rewriting only those event partitions), then
-    recompute the standings from the per-event points, a table far smaller than the
-    match log.  Rosters and seasons are static tables."""
+    of the events the batch touched from those events' buckets alone (rewriting only
+    their event partitions), then recompute the standings from the per-event points, a
+    table far smaller than the match log.  Rosters and seasons are static tables."""
     tables = Tables(spark, static_dir or source_dir)
     cp, out = _locations(spark, "live_league_standings_stream", source_dir)
     out = (out_dir or out).rstrip("/")
@@ -123,7 +123,7 @@ def live_league_standings_stream(
         batch = _newest_fetches(batch)
         _merge_batch(table, batch, batch_id)
         events = batch.select("event_id").distinct()
-        current = table.read().join(events, "event_id", "left_semi")
+        current = table.events_for(events, batch_id)
         fresh = _event_points(current, rules)
         # One marker row per touched event, so an event left without any valid match
         # still has its partition replaced.
@@ -167,6 +167,10 @@ def _daily_counts(current: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _negated(counts: DataFrame) -> DataFrame:
+    return counts.select("day", (-F.col("matches")).alias("matches"), (-F.col("games")).alias("games"))
+
+
 def daily_match_counts_stream(
     spark: SparkSession,
     source_dir: str,
@@ -178,46 +182,46 @@ def daily_match_counts_stream(
 ) -> DataFrame:
     """Valid matches and games per UTC day of play, corrected as later fetches arrive.
 
-    Per batch: note the days of the incoming fetches and of the versions they replace,
-    merge, then recount just those days and replace their partitions."""
+    Per batch: merge the fetches, then change the counts by the batch's difference alone:
+    add what the winning versions of its matches count and take away what the versions
+    they replaced counted.  Both sides are read from the buckets of the batch's events
+    only, so a batch costs what it touches, not a scan of every match.  The count table
+    (one row per day, bounded by the calendar, not by the archive) is kept as one small
+    snapshot per merged batch, named by the batch like the table's own versions, so a
+    replayed batch rebuilds its snapshot from the previous one and never counts twice."""
     cp, out = _locations(spark, "daily_match_counts_stream", source_dir)
     out = (out_dir or out).rstrip("/")
     table = CurrentMatchesTable(spark, f"{out}/current", buckets)
     counts_path = f"{out}/daily"
 
+    def snapshot(version: int | None) -> DataFrame:
+        if version is None:
+            return spark.createDataFrame([], schemas.DAILY_COUNTS)
+        return spark.read.schema(schemas.DAILY_COUNTS).parquet(f"{counts_path}/v={version}")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = _newest_fetches(batch)
-        ids = batch.select("match_id")
-        before = table.read().join(ids, "match_id", "left_semi").select("played_at")
-        days = (
-            batch.select("played_at")
-            .unionByName(before)
-            .filter(F.col("played_at").isNotNull())
-            .select(F.to_date("played_at").alias("day"))
-            .distinct()
-        )
-        days = days.persist()
-        days.count()
-        _merge_batch(table, batch, batch_id)
-        current = table.read().withColumn("day", F.to_date("played_at")).join(days, "day", "left_semi")
-        fresh = _daily_counts(current.drop("day"), rules)
-        markers = days.select("day", F.lit(0).cast("long").alias("matches"), F.lit(0).cast("long").alias("games"))
-        (
-            fresh.unionByName(markers)
-            .groupBy("day")
-            .agg(F.sum("matches").alias("matches"), F.sum("games").alias("games"))
-            .hint("rebalance", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(counts_path)
-        )
-        days.unpersist()
-        batch.unpersist()
+        try:
+            _merge_batch(table, batch, batch_id)
+            if table.version_before(batch_id + 1) != batch_id:
+                return  # nothing merged, so no count changed
+            keys = batch.select("match_id", "event_id")
+            delta = _daily_counts(table.rows_for(keys, batch_id), rules).unionByName(
+                _negated(_daily_counts(table.rows_for(keys, batch_id, before=True), rules))
+            )
+            (
+                snapshot(table.version_before(batch_id))
+                .unionByName(delta)
+                .groupBy("day")
+                .agg(F.sum("matches").alias("matches"), F.sum("games").alias("games"))
+                .filter(F.col("matches") != 0)
+                .write.mode("overwrite")
+                .parquet(f"{counts_path}/v={batch_id}")
+            )
+        finally:
+            batch.unpersist()
 
     _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
-    return (
-        spark.read.parquet(counts_path)
-        .filter(F.col("matches") > 0)
-        .select(F.col("day").cast("date"), F.col("matches").cast("long"), F.col("games").cast("long"))
+    return snapshot(table.version_before()).select(
+        F.col("day").cast("date"), F.col("matches").cast("long"), F.col("games").cast("long")
     )

@@ -38,3 +38,15 @@ def con(folder):
 )
 def test_against_reference_sql(spark, folder, con, job, sql):
     assert_same(job(spark, folder), con, sql)
+
+
+def test_single_pass_round_scores_equal_the_two_kinds(spark, folder):
+    from scorekeep.plans import predictions
+
+    c = jobs._Contests(spark, folder)
+    picks, pm = c.picks(), c.player_matches()
+    both = c.group_scores(picks, pm).unionByName(
+        predictions.playoff_round_scores(c.scored_playoff(picks, pm))
+    )
+    one_pass = c.rounds()
+    assert sorted(one_pass.collect()) == sorted(both.collect())

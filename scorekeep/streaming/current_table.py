@@ -9,7 +9,7 @@ never see a half-merged bucket.  A merge replayed with the same version starts a
 the previous manifest and overwrites its own version, which makes replays harmless.
 
 Jobs that react to a batch read back only the touched buckets (:meth:`rows_for`,
-:meth:`events_for`), so the work of a batch follows the events it touches, not the size
+:meth:`buckets_for`), so the work of a batch follows the events it touches, not the size
 of the whole table.
 """
 
@@ -79,6 +79,14 @@ class CurrentMatchesTable:
             *CURRENT_COLUMNS
         )
 
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        """``df`` with the ``bucket`` its ``event_id`` falls in, for tables derived per
+        event that follow this table's layout."""
+        return self._bucket(df)
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        return self._touched_buckets(rows)
+
     def _touched_buckets(self, rows: DataFrame) -> list[int]:
         """Buckets the events of ``rows`` fall in: at most ``buckets`` values."""
         return sorted(
@@ -98,12 +106,10 @@ class CurrentMatchesTable:
             keys.select("match_id").distinct(), "match_id", "left_semi"
         ).select(*CURRENT_COLUMNS)
 
-    def events_for(self, events: DataFrame, version: int) -> DataFrame:
-        """All stored matches of the events in ``events`` as of merge ``version``; only
-        the buckets of those events are read."""
-        return self._stored(events, version, before=False).join(
-            events.select("event_id").distinct(), "event_id", "left_semi"
-        ).select(*CURRENT_COLUMNS)
+    def buckets_for(self, keys: DataFrame, version: int) -> DataFrame:
+        """Every stored match of the buckets the events of ``keys`` fall in, as of merge
+        ``version``: the unit a per-bucket derived table is rebuilt from."""
+        return self._stored(keys, version, before=False).select(*CURRENT_COLUMNS)
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Merge flattened fetch rows: per match_id the row with the greatest fetched_at

@@ -107,10 +107,11 @@ def live_league_standings_stream(
 ) -> DataFrame:
     """League standings kept current while fetches stream in.
 
-    Per batch: merge the fetches into the current-matches table, recompute fantasy points
-    of the events the batch touched from those events' buckets alone (rewriting only
-    their event partitions), then recompute the standings from the per-event points, a
-    table far smaller than the match log.  Rosters and seasons are static tables."""
+    Per batch: merge the fetches into the current-matches table, recompute the fantasy
+    points of every event in the buckets the batch touched, from those buckets alone,
+    and replace just those buckets of the per-event points table (laid out in the same
+    event buckets); then recompute the standings from the per-event points, a table far
+    smaller than the match log.  Rosters and seasons are static tables."""
     tables = Tables(spark, static_dir or source_dir)
     cp, out = _locations(spark, "live_league_standings_stream", source_dir)
     out = (out_dir or out).rstrip("/")
@@ -121,31 +122,35 @@ def live_league_standings_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = _newest_fetches(batch)
-        _merge_batch(table, batch, batch_id)
-        events = batch.select("event_id").distinct()
-        current = table.events_for(events, batch_id)
-        fresh = _event_points(current, rules)
-        # One marker row per touched event, so an event left without any valid match
-        # still has its partition replaced.
-        markers = events.select(
-            "event_id",
-            F.lit(None).cast("string").alias("player"),
-            *[F.lit(None).cast("long").alias(m) for m in fantasy.MEASURES],
-        )
-        (
-            fresh.unionByName(markers)
-            .hint("rebalance", "event_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_id")
-            .parquet(points_path)
-        )
-        points = spark.read.parquet(points_path).filter(F.col("player").isNotNull())
-        standings = fantasy.league_standings(
-            slots, fantasy.season_points(points, tables.season_events())
-        )
-        standings.write.mode("overwrite").parquet(standings_path)
-        batch.unpersist()
+        try:
+            _merge_batch(table, batch, batch_id)
+            touched = table.touched_buckets(batch)
+            if not touched:
+                return
+            fresh = table.bucket_of(_event_points(table.buckets_for(batch, batch_id), rules))
+            # One marker row per touched bucket, so a bucket left without any valid match
+            # still has its partition replaced.
+            markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+                F.lit(None).cast("long").alias("event_id"),
+                F.lit(None).cast("string").alias("player"),
+                *[F.lit(None).cast("long").alias(m) for m in fantasy.MEASURES],
+                "bucket",
+            )
+            (
+                fresh.unionByName(markers)
+                .hint("rebalance", "bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(points_path)
+            )
+            points = spark.read.parquet(points_path).filter(F.col("player").isNotNull()).drop("bucket")
+            standings = fantasy.league_standings(
+                slots, fantasy.season_points(points, tables.season_events())
+            )
+            standings.write.mode("overwrite").parquet(standings_path)
+        finally:
+            batch.unpersist()
 
     _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
     return spark.read.schema(schemas.STANDINGS).parquet(standings_path)

@@ -83,3 +83,34 @@ def test_daily_counts_equal_batch_counts(spark, landing):
     lg = jobs._League(spark, src)
     expected = streaming._daily_counts(lg.current(), lg.rules)
     assert rows_of_spark(got) == rows_of_spark(expected)
+
+
+def test_daily_counts_survive_a_replayed_batch(spark, landing):
+    """A stop after a batch's output was written but before its commit was recorded makes
+    the restart replay that batch; the counts must not change by it."""
+    src, half, full, root = landing
+    out, cp = str(root / "replay" / "out"), str(root / "replay" / "cp")
+    live = root / "replay" / "live"
+    os.makedirs(live, exist_ok=True)
+    for f in sorted(os.listdir(half)):
+        os.link(os.path.join(half, f), live / f)
+
+    def run():
+        return streaming.daily_match_counts_stream(
+            spark, str(live), max_files=4, buckets=8, out_dir=out, checkpoint=cp
+        )
+
+    run()
+    commits = sorted(int(n) for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit())
+    # As after a crash before the commit was recorded: neither the marker nor the
+    # local file system's checksum beside it exists.
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        marker = os.path.join(cp, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    for f in sorted(os.listdir(full)):
+        if not (live / f).exists():
+            os.link(os.path.join(full, f), live / f)
+    got = run()
+    lg = jobs._League(spark, src)
+    assert rows_of_spark(got) == rows_of_spark(streaming._daily_counts(lg.current(), lg.rules))

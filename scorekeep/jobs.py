@@ -177,7 +177,7 @@ def league_results(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _League(spark, data_dir)
     season = lg.season_points(lg.points())
     slots = lg.slots()
-    results = fantasy.league_results(slots, season, fantasy.league_standings(slots, season))
+    results = fantasy.league_results(slots, season)
     path = workspace.output_path(spark, "league_results")
     files.write_csv(
         results, path, partition_by=["league_id"], order_by=["position"], small_keys=True

@@ -232,11 +232,13 @@ def _unrostered(
     )
 
 
-def league_results(
-    slots: DataFrame, season_pts: DataFrame, standings: DataFrame
-) -> DataFrame:
+def league_results(slots: DataFrame, season_pts: DataFrame) -> DataFrame:
     """Season player table of every league in team-rank order: rostered players (idle
-    ones with zeros) and scoring players on no team of the league."""
+    ones with zeros) and scoring players on no team of the league.
+
+    A team's standing is the sum of its rostered rows here (each already counts a player
+    as often as listed), so the team ranks come from these rows and the season points
+    are computed once for both."""
     members = _team_members(slots)
     on_team = members.join(season_pts, ["season_id", "player"], "left").select(
         "league_id",
@@ -249,10 +251,10 @@ def league_results(
         "league_id", "player", "team", *MEASURES
     )
     rows = on_team.unionByName(no_team)
+    team_points = on_team.groupBy("league_id", "team").agg(F.sum("points").alias("points"))
+    team_rank = average_tie_rank(team_points, ["league_id"], "points", "_team_rank")
     ranked = rows.join(
-        standings.select("league_id", "team", F.col("rank").alias("_team_rank")),
-        ["league_id", "team"],
-        "left",
+        team_rank.select("league_id", "team", "_team_rank"), ["league_id", "team"], "left"
     )
     w = Window.partitionBy("league_id").orderBy(
         F.col("_team_rank").asc_nulls_last(),

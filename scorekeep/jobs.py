@@ -118,6 +118,7 @@ def event_update_status(spark: SparkSession, data_dir: str) -> DataFrame:
         matches.status_line(published),
         workspace.output_path(spark, "event_update_status_text"),
         ["event_id"],
+        small_keys=True,
     )
     return published.select("event_id", "latest_round", "latest_played_at", "updated_at")
 

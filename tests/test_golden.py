@@ -140,3 +140,15 @@ def test_export_round_trip(spark, league):
     exported = jobs.export_player_matches(spark, league)
     direct = jobs._League(spark, league).player_matches()
     assert sorted(map(tuple, exported.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_status_text_has_one_line_per_event(spark, league):
+    from scorekeep import workspace
+
+    jobs.event_update_status(spark, league)
+    text = spark.read.text(workspace.output_path(spark, "event_update_status_text"))
+    lines = rows(text.select("event_id", "value"), ["event_id"])
+    assert [e for e, _ in lines] == [1, 2]
+    assert lines[0][1].endswith("<br><br>Latest round: S1 Qualifier")
+    assert lines[1][1].endswith("<br><br>Latest round: Super Tournament 1 Main Event Ro8")
+    assert all(v.startswith("Updated: ") for _, v in lines)

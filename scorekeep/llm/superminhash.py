@@ -17,7 +17,9 @@ import xxhash
 
 MAX_CACHED_WORDS = 200_000
 ELEMENTS_AT_ONCE = 65_536
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _RANK_BITS = np.uint64(48)
+_RANK = np.uint64((1 << 48) - 1)
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -52,8 +54,9 @@ def shingle_hashes(text: str | None, width: int, words: WordHashes) -> np.ndarra
     count = len(parts) - size + 1
     rolled = np.full(count, size, np.uint64)
     for i in range(size):
-        rolled = mix(rolled + hashes[i : i + count])
-    return np.unique(rolled)
+        rolled *= _ODD
+        rolled += hashes[i : i + count]
+    return np.unique(mix(rolled))
 
 
 def signature(elements: np.ndarray, slots: int) -> np.ndarray:
@@ -65,14 +68,21 @@ def signature(elements: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _lower(best: np.ndarray, elements: np.ndarray) -> None:
-    slots, rows = len(best), np.arange(len(elements))
-    order = np.tile(np.arange(slots, dtype=np.uint16), (len(elements), 1))
+    slots, order = len(best), None
     state = elements.copy()
     for j in range(slots):
         if best.max() >> _RANK_BITS < j:
             return
-        state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        swap = j + (state % np.uint64(slots - j)).astype(np.int64)
-        slot = order[rows, swap]
-        order[rows, swap] = order[:, j]
-        np.minimum.at(best, slot, (np.uint64(j) << _RANK_BITS) | (state >> np.uint64(16)))
+        state = mix(state + _ODD)
+        swap = (((state >> np.uint64(32)) * np.uint64(slots - j)) >> np.uint64(32)).astype(np.intp) + j
+        if order is None and j:
+            # Only now is the permutation needed; the first draw swapped slot 0 with ``slot``.
+            rows = np.arange(len(elements))
+            order = np.tile(np.arange(slots, dtype=np.uint16), (len(elements), 1))
+            order[rows, slot] = 0
+        if j:
+            slot = order[rows, swap]
+            order[rows, swap] = order[:, j]
+        else:
+            slot = swap
+        np.minimum.at(best, slot, (np.uint64(j) << _RANK_BITS) | (state & _RANK))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,12 @@ def _lists(packed: list[bytes]) -> pa.Array:
     )
 
 
+def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row; null rows have none."""
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (ids[start:end] for start, end in pairwise(ends))
+
+
 def encode(docs: DataFrame, entries: list[bytes], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every whole text as an array column; null and empty texts have none.
 
@@ -125,7 +131,7 @@ def decode(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entry = shared.value.__getitem__
         for lists in batches:
-            yield pa.array([b"".join(map(entry, x or ())) for x in lists.to_pylist()], pa.binary())
+            yield pa.array([b"".join(map(entry, ids.tolist())) for ids in _rows(lists)], pa.binary())
 
     return encoded.withColumn(decoded, F.arrow_udf(run, BinaryType())(F.col(ids)))
 
@@ -135,9 +141,6 @@ def packed_ids(ids: str | Column) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array(
-                [np.asarray(x.values if x.is_valid else [], "<u4").tobytes() for x in lists],
-                pa.binary(),
-            )
+            yield pa.array([row.astype("<u4").tobytes() for row in _rows(lists)], pa.binary())
 
     return F.arrow_udf(run, BinaryType())(ids)

@@ -30,8 +30,10 @@ DIRECTORY_BITS = 16
 BUCKET_BYTES = 64 << 20
 PORTION_BYTES = 32 << 20
 _WHITE_SPACE = b" \t\n\v\f\r"
-_ENTRY = "key long, text binary, text_sha256 string, rows array<struct<row_id: long, doc_id: long, n_chars: long>>"
-_PLACE = "key long, place int, text_sha256 string, rows array<struct<row_id: long, doc_id: long, n_chars: long>>"
+_ROWS = pa.list_(pa.struct([("row_id", pa.int64()), ("doc_id", pa.int64()), ("n_chars", pa.int64())]))
+_ROWS_TYPE = "array<struct<row_id: long, doc_id: long, n_chars: long>>"
+_ENTRY = f"key long, text binary, text_sha256 string, rows {_ROWS_TYPE}"
+_PLACE = f"key long, place int, text_sha256 string, rows {_ROWS_TYPE}"
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[bytes, list]]:
@@ -93,7 +95,8 @@ def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
         for entries in _entries(batches):
             for plain in entries:
                 sizes[_key(plain, key_bits) >> (KEY_BITS - DIRECTORY_BITS)] += len(plain) + 64
-        yield pa.RecordBatch.from_pydict({"prefix": list(sizes), "bytes": list(sizes.values())})
+        columns = [pa.array(sizes.keys(), pa.int64()), pa.array(sizes.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["prefix", "bytes"])
 
     measured = texts.mapInArrow(measure, "prefix long, bytes long").groupBy("prefix").agg(F.sum("bytes"))
     sizes = dict(measured.collect())  # at most 2 ** DIRECTORY_BITS prefixes
@@ -126,9 +129,6 @@ def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
     return saved(owned.mapInArrow(_chain, _PLACE), "text-index")
 
 
-_ROWS = pa.list_(pa.struct([("row_id", pa.int64()), ("doc_id", pa.int64()), ("n_chars", pa.int64())]))
-
-
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place of each text among the different texts of its key; entries come in key order."""
     current, chain = None, []
@@ -155,22 +155,20 @@ def duplicate_groups(index: DataFrame) -> DataFrame:
     ``kept`` compares ids: all repeats of the row that stays have it, and ``keep_row_id`` tells
     them apart.
     """
-    first = F.aggregate(
+    order = F.transform(
         "rows",
-        F.struct(F.lit(-1).cast("long").alias("n_chars"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("row_id")),
-        lambda best, row: F.when(_before(row, best), F.struct(row.n_chars.alias("n_chars"), row.doc_id.alias("doc_id"), row.row_id.alias("row_id"))).otherwise(best),
-    )
-    order = F.struct(
-        (-F.col("best.n_chars")).alias("shorter"),
-        F.col("best.doc_id").isNull().alias("unnamed"),
-        F.col("best.doc_id").alias("keep_id"),
-        F.col("best.row_id").alias("keep_row_id"),
+        lambda row: F.struct(
+            (-row["n_chars"]).alias("shorter"),
+            row["doc_id"].isNull().alias("unnamed"),
+            row["doc_id"].alias("keep_id"),
+            row["row_id"].alias("keep_row_id"),
+        ),
     )
     groups = (
-        index.select("key", "place", F.size("rows").alias("n"), first.alias("best"))
+        index.select("key", "place", F.size("rows").alias("n"), F.array_min(order).alias("first"))
         .groupBy("key", "place")
-        .agg(F.sum("n").alias("group_size"), F.min(order).alias("best"))
-        .select("key", "place", "group_size", "best.keep_id", "best.keep_row_id")
+        .agg(F.sum("n").alias("group_size"), F.min("first").alias("first"))
+        .select("key", "place", "group_size", "first.keep_id", "first.keep_row_id")
     )
     rows = index.select("key", "place", "text_sha256", F.inline("rows"))
     return rows.join(groups, ["key", "place"]).select(
@@ -184,14 +182,6 @@ def duplicate_groups(index: DataFrame) -> DataFrame:
     )
 
 
-def _before(row, best):
-    """Whether a row stays rather than the best one so far."""
-    same = row.n_chars == best.n_chars
-    earlier = (row.doc_id < best.doc_id) | (row.doc_id.isNotNull() & best.doc_id.isNull())
-    equal = row.doc_id.eqNullSafe(best.doc_id) & (row.row_id < best.row_id)
-    return (row.n_chars > best.n_chars) | (same & (F.coalesce(earlier, F.lit(False)) | equal))
-
-
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, one row for each different text."""
     groups = duplicate_groups(build_index(docs))

@@ -22,6 +22,7 @@ MAX_LABELLED = 20_000
 PAIRS = 40_000
 ROUNDS = 300
 THRESHOLD = 0.7
+MEASURES = 10
 _SYMBOLS = np.frombuffer(b"#*$%&|<>{}[]_~^=\\", np.uint8)
 
 
@@ -31,7 +32,7 @@ def measures(text: str) -> list[float]:
     words = data.split()
     count = len(words)
     if not count:
-        return [0.0] * 10
+        return [0.0] * MEASURES
     letters = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     upper, lower = letters[65:91].sum(), letters[97:123].sum()
     lines = [line for line in data.split(b"\n") if line.strip()]
@@ -92,7 +93,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     values = per_text(lambda: measures, ArrayType(DoubleType()))("text")
     measured = saved(numbered(docs).select("row_id", "doc_id", values.alias("measures")), "measures")
     sample = training_sample(measured, labels, "quality", folds, held_out, MAX_LABELLED).select("measures", "label").collect()
-    known = np.array([row.measures for row in sample]).reshape(len(sample), -1)
+    known = np.array([row.measures for row in sample], float).reshape(len(sample), MEASURES)
     model = fit(known, np.array([row.label for row in sample]))
     return measured.select("row_id", "doc_id", model.score(F.col("measures")).alias("score"))
 

@@ -24,6 +24,7 @@ from scorekeep.llm.tables import numbered, per_text, saved
 KINDS = ("assign", "access", "hex")
 MAX_DOCUMENTS = 2_000
 LEAST_RATIO = 12.0
+PRIOR_RANDOM, PRIOR_ORDINARY = 1_000.0, 5.0
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 _ASSIGN = re.compile(
@@ -32,7 +33,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
 _STRING = re.compile("[A-Za-z0-9+/_=-]{20,}")
-_ORDINARY = re.compile("[A-Za-z_-]{4,}")
+_ORDINARY = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{4,}+(?![0-9+/=])")
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -53,13 +54,19 @@ class MarkovModels:
 
     @classmethod
     def fit(cls, random: list[str], ordinary: list[str]) -> MarkovModels:
-        """Train on labelled strings. Unseen pairs of random strings count as equally likely."""
+        """Train on labelled strings.
+
+        Where a pair was hardly seen, random strings take all characters for equally likely, and
+        ordinary ones take each for as likely as it is on the whole.
+        """
         models = []
-        for strings, prior in ((random, 20.0), (ordinary, 0.2)):
-            counts = np.full((len(ALPHABET), len(ALPHABET)), prior)
+        for strings, evenly in ((random, True), (ordinary, False)):
+            counts = np.zeros((len(ALPHABET), len(ALPHABET)))
             for string in strings:
                 codes = _codes(string)
                 np.add.at(counts, (codes[:-1], codes[1:]), 1)
+            overall = np.ones(len(ALPHABET)) if evenly else counts.sum(axis=0) + 1
+            counts += (PRIOR_RANDOM if evenly else PRIOR_ORDINARY) * overall / overall.sum()
             models.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
         return cls(models[0] - models[1])
 

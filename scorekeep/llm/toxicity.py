@@ -24,18 +24,22 @@ MAX_LABELLED = 20_000
 MAX_WORDS = 2_000
 LEAST_DOCUMENTS = 3
 LEAST_SHARE = 1 / 200
-LEAST_DEVIATIONS = 4.0
+LEAST_DEVIATIONS = 5.0
+STEM_LENGTHS = (6, 8)
 ROUNDS = 400
 _SENTENCE = re.compile(r"[^.!?\n]+")
 # ASCII letters, digits and all bytes of other letters stay; the rest parts words.
 _PLAIN = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 
 
-def _words(text: str) -> set[bytes]:
-    return set(text.lower().encode().translate(_PLAIN).split())
+def _words(text: str) -> set[str]:
+    """Words of a text, and the beginnings (``begin*``) that inflected and compound words share."""
+    words = set(text.lower().encode().translate(_PLAIN).decode().split())
+    stems = {f"{word[:length]}*" for length in STEM_LENGTHS for word in words if len(word) > length}
+    return words | stems
 
 
-def _located(text: str, known: dict[bytes, int]) -> list[tuple[int, int, list[int]]]:
+def _located(text: str, known: dict[str, int]) -> list[tuple[int, int, list[int]]]:
     """Start, end and known words of each sentence that has any."""
     if known.keys().isdisjoint(_words(text)):
         return []
@@ -51,7 +55,7 @@ def _located(text: str, known: dict[bytes, int]) -> list[tuple[int, int, list[in
 class ToxicityModel:
     """Words with their weights, the bias of a sentence and the chance of unexplained toxicity."""
 
-    weights: dict[bytes, float]
+    weights: dict[str, float]
     bias: float
     leak: float
 
@@ -72,7 +76,7 @@ class ToxicityModel:
         return score
 
 
-def fit(documents: list[list[list[int]]], labels: list[int], words: list[bytes]) -> ToxicityModel:
+def fit(documents: list[list[list[int]]], labels: list[int], words: list[str]) -> ToxicityModel:
     """Fit the noisy-or by gradient descent; a document is a list of sentences, each of word numbers."""
     toxic = np.array(labels, float)
     sentences = [(d, hits) for d, found in enumerate(documents) for hits in found]
@@ -98,9 +102,9 @@ def fit(documents: list[list[list[int]]], labels: list[int], words: list[bytes])
     return ToxicityModel(learned, float(values[-2]), float(1 / (1 + np.exp(-values[-1]))))
 
 
-def _telling_words(sample: DataFrame) -> list[bytes]:
+def _telling_words(sample: DataFrame) -> list[str]:
     """Words that occur in more toxic documents than chance explains, most telling first."""
-    words = per_text(lambda: lambda text: [word.decode(errors="replace") for word in _words(text)], ArrayType(StringType()))
+    words = per_text(lambda: lambda text: list(_words(text)), ArrayType(StringType()))
     totals = sample.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not totals["toxic"]:
         return []
@@ -113,7 +117,7 @@ def _telling_words(sample: DataFrame) -> list[bytes]:
     )
     deviations = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
     telling = counted.where(deviations >= LEAST_DEVIATIONS).orderBy(deviations.desc(), "word").limit(MAX_WORDS)
-    return [row.word.encode() for row in telling.collect()]
+    return [row.word for row in telling.collect()]
 
 
 def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> ToxicityModel:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
@@ -29,9 +29,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-MAX_CACHED_PARTS = 300_000
+MAX_CACHED_PARTS = 200_000
 MAX_CACHED_LENGTH = 64
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 _FIRST_LETTER = 0x4E00
 _BYTE_LETTERS = {i: chr(_FIRST_LETTER + i) for i in range(256)}
 _UNKNOWN_PIECE = "?"
@@ -122,18 +122,16 @@ def encode(docs: DataFrame, entries: list[bytes], text: str = "text", ids: str =
     )
 
 
-def decode(
-    encoded: DataFrame, entries: list[bytes], ids: str = "ids", decoded: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that an array column of ids stands for; null and empty arrays give none."""
-    shared = encoded.sparkSession.sparkContext.broadcast(entries)
+def decoded(ids: str | Column, entries: list[bytes]) -> Column:
+    """The bytes that an array column of ids stands for; null and empty arrays give none."""
+    shared = SparkSession.active().sparkContext.broadcast(entries)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entry = shared.value.__getitem__
         for lists in batches:
-            yield pa.array([b"".join(map(entry, ids.tolist())) for ids in _rows(lists)], pa.binary())
+            yield pa.array([b"".join(map(entry, row.tolist())) for row in _rows(lists)], pa.binary())
 
-    return encoded.withColumn(decoded, F.arrow_udf(run, BinaryType())(F.col(ids)))
+    return F.arrow_udf(run, BinaryType())(ids)
 
 
 def packed_ids(ids: str | Column) -> Column:

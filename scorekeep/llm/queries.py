@@ -49,16 +49,12 @@ def unigram_token_counts(spark: SparkSession, folder: str, tokenizers: str | Non
 def byte_bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text, decode it again and return the number of tokens and both digests."""
     entries = byte_bpe.read_ranks(f"{_tokenizers(tokenizers)}/byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_documents(spark, folder).select("doc_id", "text"), entries).drop("text")
-    return (
-        byte_bpe.decode(encoded, entries)
-        .withColumn("packed", byte_bpe.packed_ids("ids"))
-        .select(
-            "doc_id",
-            F.size("ids").cast("long").alias("n_tokens"),
-            F.sha2("packed", 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-        )
+    encoded = byte_bpe.encode(_documents(spark, folder).select("doc_id", "text"), entries)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded("ids", entries), 256).alias("decoded_sha256"),
     )
 
 

@@ -36,7 +36,7 @@ def test_ids_equal_those_of_the_rank_library_and_decode_to_the_text(odd_docs, do
     ranks = {entry: rank for rank, entry in enumerate(entries)}
     expected = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     for docs in (odd_docs, documents):
-        for row in byte_bpe.decode(byte_bpe.encode(docs, entries), entries).collect():
+        for row in byte_bpe.encode(docs, entries).withColumn("decoded", byte_bpe.decoded("ids", entries)).collect():
             assert row.ids == expected.encode_ordinary(row.text or "")
             assert bytes(row.decoded) == (row.text or "").encode()
 
@@ -53,5 +53,5 @@ def test_every_character_is_split_as_by_the_rank_library(tokenizers):
 
 def test_tables_without_rows(no_docs, tokenizers):
     entries = byte_bpe.read_ranks(f"{tokenizers}/byte_bpe_50k.tiktoken")
-    assert byte_bpe.decode(byte_bpe.encode(no_docs, entries), entries).count() == 0
+    assert byte_bpe.encode(no_docs, entries).count() == 0
     assert count_tokens(no_docs, UnigramVocabulary({"▁": -1.0})).count() == 0

@@ -55,7 +55,7 @@ class _League:
 def current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest fetch of every match, published as a Parquet table partitioned by event."""
     lg = _League(spark, data_dir)
-    path = workspace.output_path(spark, "current_matches")
+    path = workspace.output_path(spark, "current_matches", data_dir)
     files.write_table(lg.current(), path, ["event_id"])
     return files.read_table(spark, path, schemas.CURRENT_MATCHES).select(
         *matches.CURRENT_COLUMNS
@@ -69,7 +69,7 @@ def stage_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring-stage matches that cannot be scored, published as a table."""
     lg = _League(spark, data_dir)
-    path = workspace.output_path(spark, "match_quarantine")
+    path = workspace.output_path(spark, "match_quarantine", data_dir)
     files.write_table(matches.match_quarantine(lg.classified()), path)
     return files.read_table(spark, path)
 
@@ -82,9 +82,9 @@ def player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         files.write_table(
             matches.match_quarantine(classified),
-            workspace.output_path(spark, "match_quarantine"),
+            workspace.output_path(spark, "match_quarantine", data_dir),
         )
-        path = workspace.output_path(spark, "player_matches")
+        path = workspace.output_path(spark, "player_matches", data_dir)
         files.write_table(lg.player_matches(classified), path, ["event_id"])
     finally:
         classified.unpersist()
@@ -96,7 +96,7 @@ def player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-player match rows as CSV with a header, one folder per event, read back."""
     lg = _League(spark, data_dir)
-    path = workspace.output_path(spark, "export_player_matches")
+    path = workspace.output_path(spark, "export_player_matches", data_dir)
     files.write_csv(lg.player_matches(), path, partition_by=["event_id"])
     return files.read_csv(spark, path, schemas.PLAYER_MATCHES).select(
         *matches.PLAYER_MATCH_COLUMNS
@@ -111,12 +111,12 @@ def event_update_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest stage per event; the status line is written as text per event folder."""
     status = matches.event_update_status(_League(spark, data_dir).current())
     stamped = status.withColumn("updated_at", F.lit(_now(spark)).cast("timestamp"))
-    path = workspace.output_path(spark, "event_update_status")
+    path = workspace.output_path(spark, "event_update_status", data_dir)
     files.write_table(stamped, path)
     published = files.read_table(spark, path)
     files.write_text(
         matches.status_line(published),
-        workspace.output_path(spark, "event_update_status_text"),
+        workspace.output_path(spark, "event_update_status_text", data_dir),
         ["event_id"],
         small_keys=True,
     )
@@ -158,9 +158,9 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         files.write_table(
             matches.match_quarantine(classified),
-            workspace.output_path(spark, "match_quarantine"),
+            workspace.output_path(spark, "match_quarantine", data_dir),
         )
-        path = workspace.output_path(spark, "league_standings")
+        path = workspace.output_path(spark, "league_standings", data_dir)
         files.write_csv(
             _standings(lg, classified),
             path,
@@ -179,7 +179,7 @@ def league_results(spark: SparkSession, data_dir: str) -> DataFrame:
     season = lg.season_points(lg.points())
     slots = lg.slots()
     results = fantasy.league_results(slots, season)
-    path = workspace.output_path(spark, "league_results")
+    path = workspace.output_path(spark, "league_results", data_dir)
     files.write_csv(
         results, path, partition_by=["league_id"], order_by=["position"], small_keys=True
     )
@@ -235,9 +235,9 @@ def sheet_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = sheets.parse_tabs(Tables(spark, data_dir).sheet_rows()).persist()
     try:
         files.write_table(
-            sheets.quarantine_from_parsed(parsed), workspace.output_path(spark, "sheet_quarantine")
+            sheets.quarantine_from_parsed(parsed), workspace.output_path(spark, "sheet_quarantine", data_dir)
         )
-        path = workspace.output_path(spark, "sheet_picks")
+        path = workspace.output_path(spark, "sheet_picks", data_dir)
         files.write_table(sheets.picks_from_parsed(parsed), path)
     finally:
         parsed.unpersist()
@@ -305,7 +305,7 @@ def score_pick_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def contest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboards of every contest, published as CSV per contest by score descending."""
     board = predictions.contest_leaderboards(_Contests(spark, data_dir).rounds())
-    path = workspace.output_path(spark, "contest_leaderboards")
+    path = workspace.output_path(spark, "contest_leaderboards", data_dir)
     files.write_csv(
         board,
         path,

@@ -1,141 +1,37 @@
-"""A copy-on-write table of current matches, merged by match_id.
+"""The current version of every match, kept as a log of merged micro-batches.
 
-Rows are spread over a fixed number of hash buckets of ``event_id``: a match belongs to
-one event, and fetches arrive for the events being played, so a batch of fetches touches
-the buckets of a few live events rather than every bucket.  A merge rewrites only the
-buckets that the incoming rows touch, into a new version folder, and then publishes a
-manifest naming the folder of every bucket.  Readers follow the newest manifest, so they
-never see a half-merged bucket.  A merge replayed with the same version starts again from
-the previous manifest and overwrites its own version, which makes replays harmless.
-
-Jobs that react to a batch read back only the touched buckets (:meth:`rows_for`,
-:meth:`buckets_for`), so the work of a batch follows the events it touches, not the size
-of the whole table.
+Each batch is written as it comes, reduced to the newest fetch per match, into a folder named by
+the batch. A batch therefore costs what it brings, and one that is replayed after a stop replaces
+its own folder and changes nothing. Readers take the newest fetch per match over all folders, so a
+match stays one row even when a later fetch moves it to another event.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scorekeep import schemas
 from scorekeep.operators.latest import latest_per_key
 from scorekeep.plans.matches import CURRENT_COLUMNS
 
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("bucket", T.IntegerType()), T.StructField("location", T.StringType())]
-)
-
 
 class CurrentMatchesTable:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("v", T.LongType())]))
-                .json(f"{self.path}/manifest")
-            )
-        except Exception as err:  # no manifest written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def _manifest_before(self, version: int | None) -> tuple[int | None, dict[int, str]]:
-        """Version and bucket -> folder map of the newest manifest older than ``version``
-        (the newest of all when None).
-
-        A manifest has at most ``buckets`` rows, so bringing it to the driver is bounded."""
-        manifests = self._manifests()
-        if manifests is None:
-            return None, {}
-        if version is not None:
-            manifests = manifests.filter(F.col("v") < version)
-        newest = manifests.agg(F.max("v")).first()[0]
-        if newest is None:
-            return None, {}
-        rows = manifests.filter(F.col("v") == newest).select("bucket", "location").collect()
-        return newest, {r["bucket"]: r["location"] for r in rows}
-
-    def version_before(self, version: int | None = None) -> int | None:
-        """The newest merged version older than ``version`` (the newest of all when None)."""
-        return self._manifest_before(version)[0]
 
-    def _read_locations(self, locations: list[str]) -> DataFrame:
-        if not locations:
-            return self.spark.createDataFrame([], schemas.CURRENT_MATCHES)
-        return self.spark.read.schema(schemas.CURRENT_MATCHES).parquet(*locations)
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch of flattened fetches."""
+        newest = latest_per_key(rows.select(*CURRENT_COLUMNS), ["match_id"], "fetched_at")
+        newest.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        """The current matches as of the newest manifest."""
-        return self._read_locations(sorted(self._manifest_before(None)[1].values())).select(
-            *CURRENT_COLUMNS
-        )
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        """``df`` with the ``bucket`` its ``event_id`` falls in, for tables derived per
-        event that follow this table's layout."""
-        return self._bucket(df)
-
-    def touched_buckets(self, rows: DataFrame) -> list[int]:
-        return self._touched_buckets(rows)
-
-    def _touched_buckets(self, rows: DataFrame) -> list[int]:
-        """Buckets the events of ``rows`` fall in: at most ``buckets`` values."""
-        return sorted(
-            r["bucket"] for r in self._bucket(rows.select("event_id")).select("bucket").distinct().collect()
-        )
-
-    def _stored(self, keys: DataFrame, version: int, before: bool) -> DataFrame:
-        touched = self._touched_buckets(keys)
-        _, base = self._manifest_before(version if before else version + 1)
-        return self._read_locations([base[b] for b in touched if b in base])
-
-    def rows_for(self, keys: DataFrame, version: int, before: bool = False) -> DataFrame:
-        """Stored rows of the matches in ``keys`` (match_id, event_id) as of merge
-        ``version``, or as of the merge before it when ``before``; only the buckets of
-        their events are read."""
-        return self._stored(keys, version, before).join(
-            keys.select("match_id").distinct(), "match_id", "left_semi"
-        ).select(*CURRENT_COLUMNS)
-
-    def buckets_for(self, keys: DataFrame, version: int) -> DataFrame:
-        """Every stored match of the buckets the events of ``keys`` fall in, as of merge
-        ``version``: the unit a per-bucket derived table is rebuilt from."""
-        return self._stored(keys, version, before=False).select(*CURRENT_COLUMNS)
-
-    def merge(self, rows: DataFrame, version: int) -> None:
-        """Merge flattened fetch rows: per match_id the row with the greatest fetched_at
-        wins, whether it is stored already or new."""
-        incoming = self._bucket(rows.select(*CURRENT_COLUMNS))
-        touched = self._touched_buckets(rows)
-        if not touched:
-            return
-        _, base = self._manifest_before(version)
-        stored = self._read_locations([base[b] for b in touched if b in base])
-        merged = latest_per_key(
-            self._bucket(stored).unionByName(incoming), ["match_id"], "fetched_at"
-        )
-        folder = f"{self.path}/data/v={version}"
-        # Rebalancing by bucket lets adaptive execution split a bucket holding a hot
-        # event over several tasks instead of writing it from one.
-        (
-            merged.hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "event_id", "match_id")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(folder)
-        )
-        manifest = dict(base)
-        for b in touched:
-            manifest[b] = f"{folder}/bucket={b}"
-        self.spark.createDataFrame(
-            sorted(manifest.items()), MANIFEST_SCHEMA
-        ).coalesce(1).write.mode("overwrite").json(f"{self.path}/manifest/v={version}")
+        """One row per match: its newest fetch of all batches so far."""
+        try:
+            rows = self.spark.read.schema(schemas.CURRENT_MATCHES).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], schemas.CURRENT_MATCHES)
+        return latest_per_key(rows.select(*CURRENT_COLUMNS), ["match_id"], "fetched_at")

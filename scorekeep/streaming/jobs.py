@@ -1,9 +1,8 @@
 """Streaming jobs: match upserts, live league standings and daily match counts.
 
-Each job reads fetch files from a landing folder as a stream (``pathGlobFilter`` picks
-the fetch files), processes everything available, and returns the resulting table.  The
-checkpoint and output folders are kept per source folder, so a rerun resumes where the
-previous run stopped.
+Each job reads fetch files as a stream, merges everything new into a table of current matches, and
+returns its result from that table. A stream's progress is kept beside the table it belongs to, so
+a later run, also in a new session, goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -14,85 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.operators.latest import latest_per_key
 from scorekeep.plans import fantasy, matches
 from scorekeep.rules import DEFAULT_RULES, Rules
 from scorekeep.sources.tables import Tables
 from scorekeep.streaming.current_table import CurrentMatchesTable
 
-FETCH_FILES = "match_log*.parquet"
-
-
-def _locations(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    checkpoint = f"{workspace.checkpoint_dir(spark).rstrip('/')}/streams/{job}/{tag}"
-    return checkpoint, workspace.output_path(spark, f"{job}/{tag}")
+SECONDS_PER_DAY = 86_400
 
 
 def fetch_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.MATCH_LOG).option("pathGlobFilter", FETCH_FILES)
+    """Fetches from the files ``match_log*.parquet`` of a folder, or from the files inside
+    folders of such a name, as a table of many parts is stored."""
+    reader = spark.readStream.schema(schemas.MATCH_LOG)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return matches.flatten_fetches(reader.parquet(source_dir))
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def _merge_batch(table: CurrentMatchesTable, batch: DataFrame, batch_id: int) -> None:
-    table.merge(batch, batch_id)
-
+    return matches.flatten_fetches(reader.parquet(f"{source_dir.rstrip('/')}/match_log*.parquet"))
 
-def _newest_fetches(batch: DataFrame) -> DataFrame:
-    """The batch reduced to the newest fetch per match, kept for the several passes a
-    batch handler makes over it (a micro-batch is otherwise re-read for each)."""
-    return latest_per_key(batch, ["match_id"], "fetched_at").persist()
 
-
-def match_upsert_stream(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    buckets: int = 64,
-    out_dir: str | None = None,
-    checkpoint: str | None = None,
+def _merged(
+    spark: SparkSession, job: str, source_dir: str, max_files: int | None, out_dir: str | None
 ) -> DataFrame:
-    """Keep a current-matches table up to date by merging every batch of fetches."""
-    cp, out = _locations(spark, "match_upsert_stream", source_dir)
-    table = CurrentMatchesTable(spark, out_dir or out, buckets)
-    _run(
-        fetch_stream(spark, source_dir, max_files),
-        lambda batch, batch_id: _upsert(table, batch, batch_id),
-        checkpoint or cp,
+    """Merge all fetches that are new to a job; the current matches afterwards."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    out = (out_dir or f"{workspace.output_root(spark)}/{job}/{tag}").rstrip("/")
+    table = CurrentMatchesTable(spark, f"{out}/matches")
+    query = (
+        fetch_stream(spark, source_dir, max_files)
+        .writeStream.foreachBatch(table.merge)
+        .option("checkpointLocation", f"{out}/progress")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
     return table.read()
 
 
-def _upsert(table: CurrentMatchesTable, batch: DataFrame, batch_id: int) -> None:
-    newest = _newest_fetches(batch)
-    try:
-        _merge_batch(table, newest, batch_id)
-    finally:
-        newest.unpersist()
-
-
-# ---------------------------------------------------------------------------------------
-# Live league standings
-
-
-def _event_points(current: DataFrame, rules: Rules) -> DataFrame:
-    classified = matches.classified_matches(current, rules)
-    pm = matches.mirror_sides(matches.scored_matches(classified)).select(
-        *matches.PLAYER_MATCH_COLUMNS
-    )
-    return fantasy.player_event_points(pm, rules)
+def match_upsert_stream(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The current matches, kept up to date by merging every batch of fetches."""
+    return _merged(spark, "match_upsert_stream", source_dir, max_files, out_dir)
 
 
 def live_league_standings_stream(
@@ -100,71 +60,26 @@ def live_league_standings_stream(
     source_dir: str,
     static_dir: str | None = None,
     max_files: int | None = None,
-    buckets: int = 64,
     out_dir: str | None = None,
-    checkpoint: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """League standings kept current while fetches stream in.
-
-    Per batch: merge the fetches into the current-matches table, recompute the fantasy
-    points of every event in the buckets the batch touched, from those buckets alone,
-    and replace just those buckets of the per-event points table (laid out in the same
-    event buckets); then recompute the standings from the per-event points, a table far
-    smaller than the match log.  Rosters and seasons are static tables."""
+    """League standings over all fetches that have streamed in; rosters and seasons are
+    static tables."""
     tables = Tables(spark, static_dir or source_dir)
-    cp, out = _locations(spark, "live_league_standings_stream", source_dir)
-    out = (out_dir or out).rstrip("/")
-    table = CurrentMatchesTable(spark, f"{out}/current", buckets)
-    points_path = f"{out}/event_points"
-    standings_path = f"{out}/standings"
-    slots = fantasy.roster_slots(tables.roster_lines())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _newest_fetches(batch)
-        try:
-            _merge_batch(table, batch, batch_id)
-            touched = table.touched_buckets(batch)
-            if not touched:
-                return
-            fresh = table.bucket_of(_event_points(table.buckets_for(batch, batch_id), rules))
-            # One marker row per touched bucket, so a bucket left without any valid match
-            # still has its partition replaced.
-            markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-                F.lit(None).cast("long").alias("event_id"),
-                F.lit(None).cast("string").alias("player"),
-                *[F.lit(None).cast("long").alias(m) for m in fantasy.MEASURES],
-                "bucket",
-            )
-            (
-                fresh.unionByName(markers)
-                .hint("rebalance", "bucket")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(points_path)
-            )
-            points = spark.read.parquet(points_path).filter(F.col("player").isNotNull()).drop("bucket")
-            standings = fantasy.league_standings(
-                slots, fantasy.season_points(points, tables.season_events())
-            )
-            standings.write.mode("overwrite").parquet(standings_path)
-        finally:
-            batch.unpersist()
-
-    _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
-    return spark.read.schema(schemas.STANDINGS).parquet(standings_path)
-
-
-# ---------------------------------------------------------------------------------------
-# Daily match counts
-
-
-def _daily_counts(current: DataFrame, rules: Rules) -> DataFrame:
+    current = _merged(spark, "live_league_standings_stream", source_dir, max_files, out_dir)
+    scored = matches.scored_matches(matches.classified_matches(current, rules))
+    sides = matches.mirror_sides(scored).select(*matches.PLAYER_MATCH_COLUMNS)
+    points = fantasy.season_points(fantasy.player_event_points(sides, rules), tables.season_events())
+    return fantasy.league_standings(fantasy.roster_slots(tables.roster_lines()), points)
+
+
+def daily_counts(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Valid matches and games per UTC day of play, whatever the session's time zone."""
     scored = matches.scored_matches(matches.classified_matches(current, rules))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("played_at") / SECONDS_PER_DAY).cast("int"))
     return (
         scored.filter(F.col("played_at").isNotNull())
-        .groupBy(F.to_date("played_at").alias("day"))
+        .groupBy(day.alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("matches"),
             F.sum(F.col("sca") + F.col("scb")).cast("long").alias("games"),
@@ -172,61 +87,12 @@ def _daily_counts(current: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _negated(counts: DataFrame) -> DataFrame:
-    return counts.select("day", (-F.col("matches")).alias("matches"), (-F.col("games")).alias("games"))
-
-
 def daily_match_counts_stream(
     spark: SparkSession,
     source_dir: str,
     max_files: int | None = None,
-    buckets: int = 64,
     out_dir: str | None = None,
-    checkpoint: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Valid matches and games per UTC day of play, corrected as later fetches arrive.
-
-    Per batch: merge the fetches, then change the counts by the batch's difference alone:
-    add what the winning versions of its matches count and take away what the versions
-    they replaced counted.  Both sides are read from the buckets of the batch's events
-    only, so a batch costs what it touches, not a scan of every match.  The count table
-    (one row per day, bounded by the calendar, not by the archive) is kept as one small
-    snapshot per merged batch, named by the batch like the table's own versions, so a
-    replayed batch rebuilds its snapshot from the previous one and never counts twice."""
-    cp, out = _locations(spark, "daily_match_counts_stream", source_dir)
-    out = (out_dir or out).rstrip("/")
-    table = CurrentMatchesTable(spark, f"{out}/current", buckets)
-    counts_path = f"{out}/daily"
-
-    def snapshot(version: int | None) -> DataFrame:
-        if version is None:
-            return spark.createDataFrame([], schemas.DAILY_COUNTS)
-        return spark.read.schema(schemas.DAILY_COUNTS).parquet(f"{counts_path}/v={version}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _newest_fetches(batch)
-        try:
-            _merge_batch(table, batch, batch_id)
-            if table.version_before(batch_id + 1) != batch_id:
-                return  # nothing merged, so no count changed
-            keys = batch.select("match_id", "event_id")
-            delta = _daily_counts(table.rows_for(keys, batch_id), rules).unionByName(
-                _negated(_daily_counts(table.rows_for(keys, batch_id, before=True), rules))
-            )
-            (
-                snapshot(table.version_before(batch_id))
-                .unionByName(delta)
-                .groupBy("day")
-                .agg(F.sum("matches").alias("matches"), F.sum("games").alias("games"))
-                .filter(F.col("matches") != 0)
-                .write.mode("overwrite")
-                .parquet(f"{counts_path}/v={batch_id}")
-            )
-        finally:
-            batch.unpersist()
-
-    _run(fetch_stream(spark, source_dir, max_files), handle, checkpoint or cp)
-    return snapshot(table.version_before()).select(
-        F.col("day").cast("date"), F.col("matches").cast("long"), F.col("games").cast("long")
-    )
+    """Valid matches and games per UTC day of play, corrected as later fetches arrive."""
+    return daily_counts(_merged(spark, "daily_match_counts_stream", source_dir, max_files, out_dir), rules)

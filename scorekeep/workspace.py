@@ -8,7 +8,10 @@ runs need no configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -41,5 +44,11 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/published"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """New folder for one run of a job over one data folder.
+
+    Runs never share a folder, so tables that earlier runs returned stay readable. The folders of
+    one data folder lie together and sort by time: the last one is the published version."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    return f"{output_root(spark)}/{name}/{source}/{run}"

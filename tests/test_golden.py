@@ -2,6 +2,7 @@
 pick'em contest of five tabs scored against event 1.  All names and results are made up
 for the test; the expected values were worked out by hand from the scoring rules."""
 
+import os
 import datetime as dt
 
 import pytest
@@ -146,7 +147,8 @@ def test_status_text_has_one_line_per_event(spark, league):
     from scorekeep import workspace
 
     jobs.event_update_status(spark, league)
-    text = spark.read.text(workspace.output_path(spark, "event_update_status_text"))
+    runs = os.path.dirname(workspace.output_path(spark, "event_update_status_text", league)).removeprefix("file:")
+    text = spark.read.text(os.path.join(runs, max(os.listdir(runs))))
     lines = rows(text.select("event_id", "value"), ["event_id"])
     assert [e for e, _ in lines] == [1, 2]
     assert lines[0][1].endswith("<br><br>Latest round: S1 Qualifier")

@@ -3,7 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from scorekeep.sources import payloads
+from scorekeep import jobs
+from scorekeep.sources import files, payloads
 from scorekeep.sources.tables import Tables
 from tests.oracle import rows_of_spark
 
@@ -25,15 +26,15 @@ def test_roster_files_round_trip(spark, data_root, tmp_path):
 def test_wide_roster_csv(spark, tmp_path):
     path = tmp_path / "teams.csv"
     # Made-up league file: leading blank line, a short last row.
-    path.write_text("\nNVP, MM Lolsters, SS telecom Z1\nrogue, ty, dark\ncure, zoun, \n")
+    path.write_text("\nReed Hawks, Two Left Feet, Ørn Club\nquillon, ox, ember\nmistral, pavo, \n")
     got = payloads.read_wide_roster(spark, str(path))
     assert sorted(map(tuple, got.collect())) == sorted(
         [
-            ("NVP", "rogue"),
-            ("MM Lolsters", "ty"),
-            ("SS telecom Z1", "dark"),
-            ("NVP", "cure"),
-            ("MM Lolsters", "zoun"),
+            ("Reed Hawks", "quillon"),
+            ("Two Left Feet", "ox"),
+            ("Ørn Club", "ember"),
+            ("Reed Hawks", "mistral"),
+            ("Two Left Feet", "pavo"),
         ]
     )
 
@@ -53,6 +54,40 @@ def test_match_payloads(spark, tmp_path):
     }
     (folder / "fetch.json").write_text(json.dumps(doc))
     got = payloads.read_match_payloads(spark, str(tmp_path / "payloads")).orderBy("match_id")
-    rows = got.select("match_id", "event_id", "pla.tag", "plb.tag", "sca", "scb").collect()
-    assert [tuple(r) for r in rows] == [(0, 7, "nullx", "Bo", 3, 1), (11, 7, "Ada", "Cy", None, 2)]
+    rows = got.select("event_id", "pla.tag", "plb.tag", "sca", "scb", "match_id").collect()
+    assert [tuple(r)[:5] for r in rows] == [(7, "nullx", "Bo", 3, 1), (7, "Ada", "Cy", None, 2)]
+    assert rows[0].match_id < 0 and rows[1].match_id == 11
     assert got.filter(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_results_of_earlier_runs_stay_readable(spark, data_root, sf_small):
+    first = jobs.league_standings(spark, sf_small)
+    expected = rows_of_spark(first)
+    jobs.league_standings(spark, sf_small)
+    jobs.league_standings(spark, os.path.join(data_root, "odd"))
+    assert rows_of_spark(first) == expected
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, " x "), (4, 'a "b", c'), (5, "two\nlines")]
+    table = spark.createDataFrame(rows, "n long, text string")
+    files.write_csv(table, str(tmp_path / "csv"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "csv"), table.schema).collect())) == rows
+
+
+def test_matches_without_ids_keep_theirs_when_newer_ones_come(spark, tmp_path):
+    def match(name, score):
+        return {"pla": {"tag": name}, "plb": {"tag": "yak"}, "sca": score, "scb": 0, "eventobj": {"fullname": "Cup Code S Ro8"}}
+
+    def ids(folder, event, listed):
+        path = tmp_path / folder / f"event_id={event}"
+        path.mkdir(parents=True)
+        (path / "matches.json").write_text(json.dumps({"objects": listed}))
+        rows = payloads.read_match_payloads(spark, str(tmp_path / folder)).collect()
+        return {(row.event_id, row.pla.tag, row.sca): row.match_id for row in rows}
+
+    before = ids("first", 1, [match("ox", 2), match("elk", 1), match("ox", 1)])
+    after = ids("second", 1, [match("new", 3), match("ox", 2), match("elk", 3), match("ox", 1)])
+    assert len(set(after.values())) == 4
+    assert before[1, "ox", 1] == after[1, "ox", 1] and before[1, "elk", 1] == after[1, "elk", 3]
+    assert not set(ids("third", 2, [match("ox", 2)]).values()) & set(after.values())

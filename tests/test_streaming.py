@@ -36,24 +36,24 @@ def landing(spark, data_root, tmp_path_factory):
 
 def _restartable(run, landing, name):
     src, half, full, root = landing
-    out, cp = str(root / name / "out"), str(root / name / "cp")
-    # First run sees half of the files, the second run the rest under the same checkpoint.
+    out = str(root / name / "out")
+    # First run sees half of the files, the second run the rest with the same output folder.
     os.makedirs(root / name / "live", exist_ok=True)
     live = root / name / "live"
     for f in sorted(os.listdir(half)):
         os.link(os.path.join(half, f), live / f)
-    run(str(live), out, cp)
+    run(str(live), out)
     for f in sorted(os.listdir(full)):
         if not (live / f).exists():
             os.link(os.path.join(full, f), live / f)
-    return run(str(live), out, cp)
+    return run(str(live), out)
 
 
 def test_upsert_stream_equals_current_matches(spark, landing):
     src = landing[0]
 
-    def run(source, out, cp):
-        return streaming.match_upsert_stream(spark, source, max_files=2, buckets=8, out_dir=out, checkpoint=cp)
+    def run(source, out):
+        return streaming.match_upsert_stream(spark, source, max_files=2, out_dir=out)
 
     got = _restartable(run, landing, "upsert")
     assert rows_of_spark(got) == rows_of_spark(jobs.matches.current_matches(jobs.Tables(spark, src).match_log()))
@@ -62,9 +62,9 @@ def test_upsert_stream_equals_current_matches(spark, landing):
 def test_live_standings_equal_batch_standings(spark, landing):
     src = landing[0]
 
-    def run(source, out, cp):
+    def run(source, out):
         return streaming.live_league_standings_stream(
-            spark, source, static_dir=src, max_files=3, buckets=8, out_dir=out, checkpoint=cp
+            spark, source, static_dir=src, max_files=3, out_dir=out
         )
 
     got = _restartable(run, landing, "standings")
@@ -76,12 +76,12 @@ def test_live_standings_equal_batch_standings(spark, landing):
 def test_daily_counts_equal_batch_counts(spark, landing):
     src = landing[0]
 
-    def run(source, out, cp):
-        return streaming.daily_match_counts_stream(spark, source, max_files=4, buckets=8, out_dir=out, checkpoint=cp)
+    def run(source, out):
+        return streaming.daily_match_counts_stream(spark, source, max_files=4, out_dir=out)
 
     got = _restartable(run, landing, "daily")
     lg = jobs._League(spark, src)
-    expected = streaming._daily_counts(lg.current(), lg.rules)
+    expected = streaming.daily_counts(lg.current(), lg.rules)
     assert rows_of_spark(got) == rows_of_spark(expected)
 
 
@@ -89,7 +89,8 @@ def test_daily_counts_survive_a_replayed_batch(spark, landing):
     """A stop after a batch's output was written but before its commit was recorded makes
     the restart replay that batch; the counts must not change by it."""
     src, half, full, root = landing
-    out, cp = str(root / "replay" / "out"), str(root / "replay" / "cp")
+    out = str(root / "replay" / "out")
+    cp = os.path.join(out, "progress")
     live = root / "replay" / "live"
     os.makedirs(live, exist_ok=True)
     for f in sorted(os.listdir(half)):
@@ -97,7 +98,7 @@ def test_daily_counts_survive_a_replayed_batch(spark, landing):
 
     def run():
         return streaming.daily_match_counts_stream(
-            spark, str(live), max_files=4, buckets=8, out_dir=out, checkpoint=cp
+            spark, str(live), max_files=4, out_dir=out
         )
 
     run()
@@ -113,4 +114,31 @@ def test_daily_counts_survive_a_replayed_batch(spark, landing):
             os.link(os.path.join(full, f), live / f)
     got = run()
     lg = jobs._League(spark, src)
-    assert rows_of_spark(got) == rows_of_spark(streaming._daily_counts(lg.current(), lg.rules))
+    assert rows_of_spark(got) == rows_of_spark(streaming.daily_counts(lg.current(), lg.rules))
+
+
+def test_a_table_stored_as_a_folder_is_read_whole(spark, data_root, tmp_path):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "match_log.parquet"))
+    log.repartition(3).write.parquet(str(tmp_path / "in" / "match_log.parquet"))
+    got = streaming.match_upsert_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+    assert got.count() == log.select("match_id").distinct().count()
+
+
+def test_a_match_that_changes_its_event_stays_one_row_and_days_are_utc(spark, tmp_path):
+    def fetch(event, hour):
+        return f"""select 1L match_id, {event}L event_id, timestamp'2030-01-02 01:00:00Z' played_at,
+            timestamp'2030-01-05 {hour}:00:00Z' fetched_at, struct(1L id, 'ox' tag) pla, struct(2L id, 'yak' tag) plb,
+            2L sca, 1L scb, struct('2030 Cup Code S Ro16 Group A' fullname) eventobj"""
+
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for i, (event, hour) in enumerate([(5, "01"), (6, "02")]):
+            spark.sql(fetch(event, hour)).write.parquet(str(source / f"match_log-{i}.parquet"))
+            matches = streaming.match_upsert_stream(spark, str(source), out_dir=out).collect()
+            assert [row.event_id for row in matches] == [event]
+        days = streaming.daily_match_counts_stream(spark, str(source), out_dir=f"{out}-days").collect()
+        assert [(str(row.day), row.matches, row.games) for row in days] == [("2030-01-02", 1, 3)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

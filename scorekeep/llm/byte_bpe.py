@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -29,9 +29,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-MAX_CACHED_PARTS = 200_000
+MAX_CACHED_PARTS = 100_000
 MAX_CACHED_LENGTH = 64
 CHARACTERS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 400
 _FIRST_LETTER = 0x4E00
 _BYTE_LETTERS = {i: chr(_FIRST_LETTER + i) for i in range(256)}
 _UNKNOWN_PIECE = "?"
@@ -98,6 +99,12 @@ def _lists(packed: list[bytes]) -> pa.Array:
     )
 
 
+def _in_slices(column: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply a function to a few hundred rows at a time, so that few of them are Python objects."""
+    starts = range(0, max(len(column), 1), ROWS_AT_ONCE)
+    return pa.concat_arrays([function(column.slice(start, ROWS_AT_ONCE)) for start in starts])
+
+
 def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each row; null rows have none."""
     ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -115,7 +122,9 @@ def encode(docs: DataFrame, entries: list[bytes], text: str = "text", ids: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packed = Encoder(shared.value).packed
         for texts in batches:
-            yield _lists([ids for some in _portions(texts.to_pylist()) for ids in packed(some)])
+            yield _in_slices(
+                texts, lambda some: _lists([ids for part in _portions(some.to_pylist()) for ids in packed(part)])
+            )
 
     return docs.withColumn(
         ids, F.arrow_udf(run, ArrayType(IntegerType()))(F.col(text).cast("string"))
@@ -129,7 +138,9 @@ def decoded(ids: str | Column, entries: list[bytes]) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entry = shared.value.__getitem__
         for lists in batches:
-            yield pa.array([b"".join(map(entry, row.tolist())) for row in _rows(lists)], pa.binary())
+            yield _in_slices(
+                lists, lambda some: pa.array([b"".join(map(entry, row.tolist())) for row in _rows(some)], pa.binary())
+            )
 
     return F.arrow_udf(run, BinaryType())(ids)
 
@@ -139,6 +150,6 @@ def packed_ids(ids: str | Column) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([row.astype("<u4").tobytes() for row in _rows(lists)], pa.binary())
+            yield _in_slices(lists, lambda some: pa.array([row.astype("<u4").tobytes() for row in _rows(some)], pa.binary()))
 
     return F.arrow_udf(run, BinaryType())(ids)

@@ -99,10 +99,14 @@ def _lists(packed: list[bytes]) -> pa.Array:
     )
 
 
-def _in_slices(column: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Apply a function to a few hundred rows at a time, so that few of them are Python objects."""
-    starts = range(0, max(len(column), 1), ROWS_AT_ONCE)
-    return pa.concat_arrays([function(column.slice(start, ROWS_AT_ONCE)) for start in starts])
+def _slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A few hundred rows at a time, so that few of them are Python objects at once."""
+    return (column.slice(start, ROWS_AT_ONCE) for start in range(0, max(len(column), 1), ROWS_AT_ONCE))
+
+
+def _binary(lists: pa.Array, function: Callable[[np.ndarray], bytes]) -> pa.Array:
+    """Bytes that a function makes of the ids of each row."""
+    return pa.concat_arrays([pa.array(map(function, _rows(some)), pa.binary()) for some in _slices(lists)])
 
 
 def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
@@ -122,9 +126,8 @@ def encode(docs: DataFrame, entries: list[bytes], text: str = "text", ids: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packed = Encoder(shared.value).packed
         for texts in batches:
-            yield _in_slices(
-                texts, lambda some: _lists([ids for part in _portions(some.to_pylist()) for ids in packed(part)])
-            )
+            for some in _slices(texts):
+                yield _lists([ids for part in _portions(some.to_pylist()) for ids in packed(part)])
 
     return docs.withColumn(
         ids, F.arrow_udf(run, ArrayType(IntegerType()))(F.col(text).cast("string"))
@@ -135,12 +138,9 @@ def decoded(ids: str | Column, entries: list[bytes]) -> Column:
     """The bytes that an array column of ids stands for; null and empty arrays give none."""
     shared = SparkSession.active().sparkContext.broadcast(entries)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(lists: pa.Array) -> pa.Array:
         entry = shared.value.__getitem__
-        for lists in batches:
-            yield _in_slices(
-                lists, lambda some: pa.array([b"".join(map(entry, row.tolist())) for row in _rows(some)], pa.binary())
-            )
+        return _binary(lists, lambda row: b"".join(map(entry, row.tolist())))
 
     return F.arrow_udf(run, BinaryType())(ids)
 
@@ -148,8 +148,7 @@ def decoded(ids: str | Column, entries: list[bytes]) -> Column:
 def packed_ids(ids: str | Column) -> Column:
     """An array column of ids as little-endian unsigned 32-bit integers, for hashing or storing."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield _in_slices(lists, lambda some: pa.array([row.astype("<u4").tobytes() for row in _rows(some)], pa.binary()))
+    def run(lists: pa.Array) -> pa.Array:
+        return _binary(lists, lambda row: row.astype("<u4").tobytes())
 
     return F.arrow_udf(run, BinaryType())(ids)

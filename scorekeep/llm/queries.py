@@ -26,6 +26,7 @@ from scorekeep.llm import (
 )
 from scorekeep.llm.labelled import fold
 from scorekeep.llm.spans import count_of, written
+from scorekeep.llm.tables import saved
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,8 @@ def byte_bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None =
     """Encode every text, decode it again and return the number of tokens and both digests."""
     entries = byte_bpe.read_ranks(f"{_tokenizers(tokenizers)}/byte_bpe_50k.tiktoken")
     encoded = byte_bpe.encode(_documents(spark, folder).select("doc_id", "text"), entries)
+    # Saved in between, so that no executor holds the encoder and the decoder at the same time.
+    encoded = saved(encoded.select("doc_id", "ids"), "token-ids")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -170,8 +170,10 @@ def duplicate_groups(index: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("group_size"), F.min("first").alias("first"))
         .select("key", "place", "group_size", "first.keep_id", "first.keep_row_id")
     )
-    rows = index.select("key", "place", "text_sha256", F.inline("rows"))
-    return rows.join(groups, ["key", "place"]).select(
+    # Rows are unpacked after the join, so that a text with many copies moves as a few lists.
+    placed = index.join(groups, ["key", "place"])
+    rows = placed.select("keep_row_id", "keep_id", "group_size", "text_sha256", F.inline("rows"))
+    return rows.select(
         "row_id",
         "doc_id",
         "keep_row_id",

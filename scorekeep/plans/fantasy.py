@@ -15,6 +15,7 @@ from scorekeep.operators.ranking import average_tie_rank
 from scorekeep.rules import DEFAULT_RULES, Rules
 
 NO_TEAM = "no team"
+BLOCK_ROWS = 1_000
 MEASURES = ["round_points", "won_games", "lost_games", "points"]
 
 
@@ -219,15 +220,30 @@ def league_standings(slots: DataFrame, season_pts: DataFrame) -> DataFrame:
     )
 
 
-def _unrostered(
-    leagues: DataFrame, members: DataFrame, scored: DataFrame, scope: list[str]
-) -> DataFrame:
-    """Players with measures in the league's scope (its season, or one event of it) who
-    are on no team of the league, as 'no team' rows."""
-    rostered = members.select("league_id", "player").distinct()
+def _unrostered(leagues: DataFrame, scored: DataFrame, scope: str) -> DataFrame:
+    """Each league with the players who have measures in its season (or in one event of it,
+    as ``scope`` says) and are on none of its teams.
+
+    One season can hold most leagues and most players, so both are dealt into blocks of about
+    ``BLOCK_ROWS`` and every pair of blocks is joined on its own.  ``leagues`` carries the
+    players of its roster file as the array ``rostered``."""
+    blocks = (
+        leagues.groupBy(scope)
+        .agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("league_blocks"))
+        .join(scored.groupBy(scope).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("player_blocks")), scope)
+    )
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return rows.join(blocks, scope).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        )
+
     return (
-        leagues.join(scored, scope)
-        .join(rostered, ["league_id", "player"], "left_anti")
+        dealt(leagues, "league_id", "league", "player")
+        .join(dealt(scored, "player", "player", "league"), [scope, "league_block", "player_block"])
+        .filter(~F.array_contains("rostered", F.col("player")))
         .withColumn("team", F.lit(NO_TEAM))
     )
 
@@ -237,34 +253,40 @@ def league_results(slots: DataFrame, season_pts: DataFrame) -> DataFrame:
     ones with zeros) and scoring players on no team of the league.
 
     A team's standing is the sum of its rostered rows here (each already counts a player
-    as often as listed), so the team ranks come from these rows and the season points
-    are computed once for both."""
-    members = _team_members(slots)
-    on_team = members.join(season_pts, ["season_id", "player"], "left").select(
-        "league_id",
-        "player",
-        "team",
-        *[(F.coalesce(F.col(m), F.lit(0)) * F.col("listed")).cast("long").alias(m) for m in MEASURES],
-    )
-    leagues = slots.select("league_id", "season_id").distinct()
-    no_team = _unrostered(leagues, members, season_pts, ["season_id"]).select(
-        "league_id", "player", "team", *MEASURES
+    as often as listed), so the team ranks come from these rows.  Players on no team come
+    last and in the same order in every league, so a season is ranked once: such a player's
+    position is the season place, less the league's own players ahead, after all team rows."""
+    by_points = Window.partitionBy("season_id").orderBy(F.col("points").desc(), F.col("player"))
+    placed = season_pts.withColumn("place", F.row_number().over(by_points).cast("long"))
+    on_team = (
+        _team_members(slots)
+        .join(placed, ["season_id", "player"], "left")
+        .select(
+            "league_id",
+            "season_id",
+            "player",
+            "team",
+            "place",
+            *[(F.coalesce(F.col(m), F.lit(0)) * F.col("listed")).cast("long").alias(m) for m in MEASURES],
+        )
     )
-    rows = on_team.unionByName(no_team)
     team_points = on_team.groupBy("league_id", "team").agg(F.sum("points").alias("points"))
-    team_rank = average_tie_rank(team_points, ["league_id"], "points", "_team_rank")
-    ranked = rows.join(
-        team_rank.select("league_id", "team", "_team_rank"), ["league_id", "team"], "left"
+    team_rank = average_tie_rank(team_points, ["league_id"], "points", "team_rank")
+    in_league = Window.partitionBy("league_id").orderBy("team_rank", F.col("points").desc(), "player", "team")
+    ranked = on_team.join(team_rank.select("league_id", "team", "team_rank"), ["league_id", "team"]).withColumn(
+        "position", F.row_number().over(in_league).cast("long")
     )
-    w = Window.partitionBy("league_id").orderBy(
-        F.col("_team_rank").asc_nulls_last(),
-        F.col("points").desc(),
-        F.col("player").asc(),
-        F.col("team").asc(),
+    leagues = on_team.groupBy("league_id", "season_id").agg(
+        F.count(F.lit(1)).alias("team_rows"),
+        F.collect_set("player").alias("rostered"),
+        F.collect_set("place").alias("rostered_places"),
     )
-    return ranked.withColumn("position", F.row_number().over(w).cast("long")).select(
-        "league_id", "player", "team", *MEASURES, "position"
+    ahead = F.size(F.filter("rostered_places", lambda place: place < F.col("place")))
+    no_team = _unrostered(leagues, placed, "season_id").withColumn(
+        "position", F.col("team_rows") + F.col("place") - ahead
     )
+    columns = ["league_id", "player", "team", *MEASURES, "position"]
+    return ranked.select(*columns).unionByName(no_team.select(*columns))
 
 
 def league_event_results(
@@ -272,10 +294,10 @@ def league_event_results(
 ) -> DataFrame:
     """Per league and per event of its season: every rostered (player, team) with that
     event's measures (0 when idle), plus 'no team' rows for scoring players on no team."""
-    members = _team_members(slots)
     pairs = season_event_pairs(season_events)
     on_team = (
-        members.join(pairs, "season_id")
+        _team_members(slots)
+        .join(pairs, "season_id")
         .join(points, ["event_id", "player"], "left")
         .select(
             "league_id",
@@ -288,8 +310,8 @@ def league_event_results(
             ],
         )
     )
-    league_events = slots.select("league_id", "season_id").distinct().join(pairs, "season_id")
-    no_team = _unrostered(league_events, members, points, ["event_id"]).select(
+    leagues = slots.groupBy("league_id", "season_id").agg(F.collect_set("player").alias("rostered"))
+    no_team = _unrostered(leagues.join(pairs, "season_id"), points, "event_id").select(
         "league_id", "event_id", "player", "team", *MEASURES
     )
     return on_team.unionByName(no_team)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from scorekeep import jobs
-from scorekeep.plans import fantasy_sql
+from scorekeep.plans import fantasy, fantasy_sql
 from tests.oracle import assert_same, duck
 
 
@@ -28,3 +28,16 @@ def con(folder):
 )
 def test_against_reference_sql(spark, folder, con, job, sql):
     assert_same(job(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (jobs.league_results, fantasy_sql.LEAGUE_RESULTS_SQL),
+        (jobs.league_event_results, fantasy_sql.LEAGUE_EVENT_RESULTS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_results_of_many_blocks(spark, folder, con, monkeypatch, job, sql):
+    monkeypatch.setattr(fantasy, "BLOCK_ROWS", 7)
+    assert_same(job(spark, folder), con, sql)

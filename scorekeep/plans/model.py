@@ -16,68 +16,66 @@ from pyspark.sql import functions as F
 
 from scorekeep.operators.runs import running_counts
 from scorekeep.plans.analytics import PLAY_ORDER, played_rows
+from scorekeep.workspace import checkpoint_dir
 
 TRAIN_SHARE = 0.8
 
 
-def prior_records(scored: DataFrame) -> DataFrame:
-    """Per (match, side): series played and won by the player before this match."""
-    counted = running_counts(played_rows(scored), "player", PLAY_ORDER, "win", "day")
-    return counted.select(
-        "match_id",
-        "side",
-        (F.col("running_n") - 1).alias("prior_n"),
-        (F.col("running_flag") - F.col("win").cast("long")).alias("prior_wins"),
-    )
-
-
 def _share(wins: str, n: str) -> F.Column:
     """Smoothed share of series won: (wins + 1) / (n + 2), 0.5 for a newcomer."""
     return (F.col(wins) + F.lit(1.0)) / (F.col(n) + F.lit(2.0))
 
 
 def series_features(scored: DataFrame) -> DataFrame:
-    prior = prior_records(scored)
-    a = prior.filter(F.col("side") == "A").select(
-        "match_id", F.col("prior_n").alias("n_a"), F.col("prior_wins").alias("w_a")
-    )
-    b = prior.filter(F.col("side") == "B").select(
-        "match_id", F.col("prior_n").alias("n_b"), F.col("prior_wins").alias("w_b")
+    """One row per decided match: both players' records before it and whether side A won.
+
+    The two player rows of a match meet in one aggregation by match."""
+    counted = running_counts(played_rows(scored), "player", PLAY_ORDER, "win", "day").select(
+        "match_id",
+        "side",
+        "played_at",
+        F.col("round_points").alias("round_value"),
+        "player",
+        "won",
+        (F.col("running_n") - 1).alias("n"),
+        (F.col("running_flag") - F.col("win").cast("long")).alias("wins"),
     )
-    decided = scored.filter(
-        F.col("played_at").isNotNull() & (F.col("sca") != F.col("scb"))
-    ).select(
+
+    def of_side(side: str) -> F.Column:
+        return F.max(F.when(F.col("side") == side, F.struct("player", "won", "n", "wins"))).alias(side)
+
+    matches = counted.groupBy("match_id", "played_at", "round_value").agg(of_side("A"), of_side("B"))
+    return matches.filter(F.col("A.won") != F.col("B.won")).select(
         "match_id",
         "played_at",
-        F.lower("tag_a").alias("player_a"),
-        F.lower("tag_b").alias("player_b"),
+        F.col("A.player").alias("player_a"),
+        F.col("B.player").alias("player_b"),
         "round_value",
-        (F.col("sca") > F.col("scb")).cast("double").alias("label"),
-    )
-    return decided.join(a, "match_id").join(b, "match_id").select(
-        "*",
-        _share("w_a", "n_a").alias("share_a"),
-        _share("w_b", "n_b").alias("share_b"),
-        (_share("w_a", "n_a") - _share("w_b", "n_b")).alias("share_diff"),
-        (F.log1p("n_a") - F.log1p("n_b")).alias("experience_diff"),
+        (F.col("A.won") > F.col("B.won")).cast("double").alias("label"),
+        _share("A.wins", "A.n").alias("share_a"),
+        _share("B.wins", "B.n").alias("share_b"),
+        (F.log1p("A.n") - F.log1p("B.n")).alias("experience_diff"),
     )
 
 
-FEATURES = ["share_a", "share_b", "share_diff", "experience_diff", "round_value"]
+FEATURES = ["share_a", "share_b", "experience_diff", "round_value"]
+PREDICTION = (
+    "match_id long, played_at timestamp, player_a string, player_b string, "
+    "p_a_wins double, predicted_a_wins boolean, a_won boolean"
+)
 
 
 def series_winner_model(scored: DataFrame) -> DataFrame:
     """Held-out predictions: per later match, the probability that side A wins, the
-    predicted winner and the actual one."""
-    feats = (
-        series_features(scored)
-        .withColumn("t", F.unix_micros("played_at"))
-        .persist()
-    )
-    cut = feats.approxQuantile("t", [TRAIN_SHARE], 0.001)[0]
+    predicted winner and the actual one.  Without decided matches the result is empty."""
+    checkpoint_dir(scored.sparkSession)
+    feats = series_features(scored).withColumn("t", F.unix_micros("played_at")).checkpoint()
+    cuts = feats.approxQuantile("t", [TRAIN_SHARE], 0.001)
+    if not cuts:
+        return scored.sparkSession.createDataFrame([], PREDICTION)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assembler.transform(feats.filter(F.col("t") <= cut))
-    test = assembler.transform(feats.filter(F.col("t") > cut))
+    train = assembler.transform(feats.filter(F.col("t") <= cuts[0]))
+    test = assembler.transform(feats.filter(F.col("t") > cuts[0]))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25).fit(train)
     scored_test = model.transform(test)
     p_a = F.get(vector_to_array(F.col("probability")), 1)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,11 +148,24 @@ def test_approximate_reports(spark, data_root):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_series_winner_model_beats_coin_flip(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    held_out = jobs.series_winner_model(spark, folder)
-    total = held_out.count()
-    right = held_out.filter(F.col("predicted_a_wins") == F.col("a_won")).count()
-    majority = max(held_out.filter("a_won").count(), total - held_out.filter("a_won").count())
-    assert total > 100
-    assert right / total > 0.5 and right >= majority * 0.98
+def test_series_winner_model_finds_the_stronger_player(spark, tmp_path):
+    # Made-up players p0 to p11; the higher the number, the more often they win.
+    draw = random.Random(5)
+    log = []
+    for match_id in range(600):
+        a, b = draw.sample(range(12), 2)
+        a_wins = draw.random() < 1 / (1 + math.exp(0.8 * (b - a)))
+        scores = (2, draw.randint(0, 1)) if a_wins else (draw.randint(0, 1), 2)
+        log.append((match_id, 1, f"p{a}", *scores, f"p{b}", "S1 Code A Group A"))
+    held_out = jobs.series_winner_model(spark, write_tables(spark, str(tmp_path), log)).collect()
+    assert len(held_out) == pytest.approx(120, abs=3)
+    won = sum(row.a_won for row in held_out)
+    right = sum(row.predicted_a_wins == row.a_won for row in held_out)
+    assert right >= max(won, len(held_out) - won) + 0.15 * len(held_out)
+
+
+def test_series_winner_model_without_decided_matches(spark, tmp_path):
+    drawn = [(1, 1, "Ada", 1, 1, "Bo", "S1 Code S Ro16 Group B")]
+    result = jobs.series_winner_model(spark, write_tables(spark, str(tmp_path), drawn))
+    assert result.collect() == []
+    assert "p_a_wins" in result.columns

@@ -197,8 +197,12 @@ def league_event_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables after each event.  Points and the order of events both start from one
+    stored set of current matches, so the match log is read once."""
     lg = _League(spark, data_dir)
-    current = lg.current()
+    path = workspace.output_path(spark, "standings_history_matches", data_dir)
+    files.write_table(lg.current(), path)
+    current = files.read_table(spark, path, schemas.CURRENT_MATCHES)
     classified = matches.classified_matches(current, lg.rules)
     slots = lg.slots()
     season_events = lg.tables.season_events()

@@ -117,6 +117,45 @@ def test_results_order(spark, league):
     ]
 
 
+def test_standings_after_each_event(spark, league):
+    assert rows(jobs.standings_history(spark, league), ["event_no", "team"]) == [
+        (1, 1, 1, "Blue", 5, 3),
+        (1, 1, 1, "Green", 31, 2),
+        (1, 1, 1, "Red", 39, 1),
+        (1, 2, 2, "Blue", 31, 2),
+        (1, 2, 2, "Green", 31, 2),
+        (1, 2, 2, "Red", 43, 1),
+    ]
+
+
+def test_head_to_head(spark, league):
+    assert rows(jobs.head_to_head(spark, league), ["player_1", "player_2"]) == [
+        ("ada", "bo", 2, 1, 1, 4, 3),
+        ("ada", "cy", 2, 2, 0, 5, 2),
+        ("ada", "ed", 1, 1, 0, 2, 0),
+        ("ada", "gus", 1, 1, 0, 4, 2),
+        ("bo", "di", 2, 0, 2, 1, 5),
+        ("cy", "di", 2, 2, 0, 4, 1),
+        ("cy", "flo", 1, 0, 1, 1, 1),
+        ("ed", "gus", 1, 1, 0, 2, 1),
+    ]
+
+
+def test_win_streaks_and_form(spark, league):
+    streaks = jobs.player_win_streaks(spark, league).select("player", "longest", "current", "matches")
+    assert rows(streaks, ["player"]) == [
+        ("ada", 5, 0, 6),
+        ("bo", 1, 0, 4),
+        ("cy", 1, 0, 5),
+        ("di", 1, 1, 4),
+        ("ed", 1, 1, 2),
+        ("flo", 0, 0, 1),
+        ("gus", 0, 0, 2),
+    ]
+    form = jobs.player_rolling_form(spark, league).where("player = 'cy'").select("match_id", "n", "form")
+    assert rows(form, ["match_id"]) == [(2, 1, 1.0), (3, 2, 0.5), (5, 3, 2 / 3), (8, 4, 0.5), (9, 5, 0.4)]
+
+
 def test_picks_and_leaderboard(spark, league):
     assert jobs.sheet_picks(spark, league).count() == 18
     table = rows(jobs.predictor_round_table(spark, league), ["predictor"])

@@ -145,7 +145,7 @@ def sheet_quarantine(sheet_rows: DataFrame) -> DataFrame:
     return quarantine_from_parsed(parse_tabs(sheet_rows))
 
 
-def _range_width(sheet_range: F.Column) -> F.Column:
+def range_width(sheet_range: F.Column) -> F.Column:
     """Columns spanned by a single-letter range like 'B:H'."""
     first = F.upper(F.split_part(sheet_range, F.lit(":"), F.lit(1)))
     last = F.upper(F.split_part(sheet_range, F.lit(":"), F.lit(2)))
@@ -163,7 +163,7 @@ def sheet_range_overflow(sheet_rows: DataFrame, contests: DataFrame) -> DataFram
         "header_last",
         F.max(F.when(F.col("row_no") == 0, header_last)).over(whole_tab),
     ).join(
-        contests.select("contest_id", _range_width(F.col("sheet_range")).alias("width")),
+        contests.select("contest_id", range_width(F.col("sheet_range")).alias("width")),
         "contest_id",
     )
     cells = rows.select(

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.llm.tables import numbered, saved, without_rows
+from scorekeep.llm.tables import numbered, saved, stored, texts_of, without_rows
 
 KEY_BITS = 64
 DIRECTORY_BITS = 16
@@ -88,7 +88,10 @@ def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
     ``rows`` lists the documents that hold it (``row_id``, ``doc_id``, ``n_chars``). Null texts are
     empty ones. Fewer ``key_bits`` than 64 only serve to make keys collide.
     """
-    texts = numbered(docs)
+    return _index(numbered(docs), bucket_bytes, key_bits)
+
+
+def _index(texts: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Counter()
@@ -101,7 +104,7 @@ def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
     measured = texts.mapInArrow(measure, "prefix long, bytes long").groupBy("prefix").agg(F.sum("bytes"))
     sizes = dict(measured.collect())  # at most 2 ** DIRECTORY_BITS prefixes
     buckets = directory(sizes, DIRECTORY_BITS, bucket_bytes)
-    pointers = docs.sparkSession.sparkContext.broadcast(buckets)
+    pointers = texts.sparkSession.sparkContext.broadcast(buckets)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -186,5 +189,6 @@ def duplicate_groups(index: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, one row for each different text."""
-    groups = duplicate_groups(build_index(docs))
-    return without_rows(docs, groups.where("row_id != keep_row_id"))
+    rows = stored(docs)
+    groups = duplicate_groups(_index(texts_of(rows)))
+    return without_rows(rows, groups.where("row_id != keep_row_id"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.llm.tables import numbered, saved
+from scorekeep.llm.tables import saved, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 LARGEST_REPEAT = 3.0
@@ -110,12 +110,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) ->
     Sources in code point order, null last, weigh ``weights`` in turn and share the words of the
     whole table; no document is taken more than three times. A size is the number of words in a
     text (null: 0). Returns ``row_id``, ``doc_id``, ``size``, ``source_size``, ``target`` and
-    ``times``, one row per document row. The same table gives the same mix. The sources' names and
-    totals are the only thing the driver holds.
+    ``times``, one row per document row. The same table, read in the same pieces, gives the same mix.
+    The sources' names and totals are the only thing the driver holds.
     """
+    return _mix(docs.withColumn("row_id", F.monotonically_increasing_id()), weights, seed)
+
+
+def _mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     measured = saved(
         docs.select(
-            F.monotonically_increasing_id().alias("row_id"),
+            "row_id",
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -167,7 +171,8 @@ def _flown(units: DataFrame, seed: int, last: bool = False) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, each row as often as the mix takes it."""
-    times = mix(docs).where("times > 0").select(F.col("row_id").alias("taken_id"), "times")
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+    rows = stored(docs)
+    mixed = _mix(rows.select("row_id", "row.doc_id", "row.source", "row.text"))
+    times = mixed.where("times > 0").select(F.col("row_id").alias("taken_id"), "times")
     taken = rows.join(times, F.col("row_id") == F.col("taken_id"))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

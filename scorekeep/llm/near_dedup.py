@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from scorekeep.llm.components import connected_components
 from scorekeep.llm.superminhash import WordHashes, shingle_hashes, signature
-from scorekeep.llm.tables import numbered, per_text, saved, without_rows
+from scorekeep.llm.tables import numbered, per_text, saved, stored, texts_of, without_rows
 
 BANDS, BAND_SLOTS = 32, 5
 PERCENT = 80
@@ -67,7 +67,11 @@ def near_duplicate_groups(docs: DataFrame, width: int, percent: int = PERCENT) -
     none) and ``keep_row_id``, the row of that document. Null, empty and blank texts have no
     shingles and are groups of their own.
     """
-    texts = numbered(docs)
+    return _groups(saved(numbered(docs), "texts"), width, percent)
+
+
+def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Groups of saved texts, which are read again by ``row_id``."""
     sketch = per_text(lambda: _sketcher(width), _SKETCH)("text")
     sketches = saved(texts.select("row_id", "doc_id", sketch.alias("s")).select("row_id", "doc_id", "s.*"), "sketches")
     filled = sketches.where("n_shingles > 0")
@@ -170,5 +174,6 @@ def _crossing(held: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = PERCENT) -> DataFrame:
     """The documents with all their columns, one row of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs, width, percent)
-    return without_rows(docs, groups.where("row_id != keep_row_id"))
+    rows = stored(docs)
+    groups = _groups(texts_of(rows), width, percent)
+    return without_rows(rows, groups.where("row_id != keep_row_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scorekeep.llm.labelled import training_sample
-from scorekeep.llm.tables import numbered, per_text, saved, without_rows
+from scorekeep.llm.tables import numbered, per_text, saved
 
 MAX_LABELLED = 20_000
 PAIRS = 40_000
@@ -84,20 +84,31 @@ def fit(values: np.ndarray, labels: np.ndarray, seed: int = 7) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
-    """``row_id``, ``doc_id`` and quality ``score`` (0 to 1) of every document row.
+    """``doc_id`` and quality ``score`` (0 to 1) of every document row.
 
     Trained on the column ``quality`` of at most ``MAX_LABELLED`` labelled documents outside the
     held-out fold; only the texts are looked at. Null texts are empty ones; they have a score like
     any other.
     """
-    values = per_text(lambda: measures, ArrayType(DoubleType()))("text")
-    measured = saved(numbered(docs).select("row_id", "doc_id", values.alias("measures")), "measures")
+    measured = saved(numbered(docs).select("doc_id", _measured("text").alias("measures")), "measures")
+    model = _trained(measured, labels, folds, held_out)
+    return measured.select("doc_id", model.score(F.col("measures")).alias("score"))
+
+
+def _measured(text: str | Column) -> Column:
+    return per_text(lambda: measures, ArrayType(DoubleType()))(text)
+
+
+def _trained(measured: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> QualityModel:
+    """Model of the labelled documents among ``doc_id`` and ``measures``."""
     sample = training_sample(measured, labels, "quality", folds, held_out, MAX_LABELLED).select("measures", "label").collect()
     known = np.array([row.measures for row in sample], float).reshape(len(sample), MEASURES)
-    model = fit(known, np.array([row.label for row in sample]))
-    return measured.select("row_id", "doc_id", model.score(F.col("measures")).alias("score"))
+    return fit(known, np.array([row.label for row in sample]))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with all their columns whose score reaches the threshold."""
-    return without_rows(docs, score_quality(docs, labels).where(F.col("score") < THRESHOLD))
+    # Saved with their measures, so that no score has to find its document again.
+    rows = saved(docs.select(F.struct("*").alias("row"), _measured(F.col("text").cast("string")).alias("measures")), "measured")
+    model = _trained(rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "measures"), labels)
+    return rows.where(model.score(F.col("measures")) >= THRESHOLD).select("row.*")

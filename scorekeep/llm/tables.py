@@ -27,21 +27,33 @@ def saved(table: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row_id`` (by position in the source), ``doc_id`` and ``text`` of every row, nothing else.
+    """``row_id``, ``doc_id`` and ``text`` of every row, nothing else.
 
-    The numbers tell repeated rows apart. They are the same at each read of a table stored in
-    files, so ``without_rows`` can find the rows again.
+    The numbers tell repeated rows apart. They hold for a single read: the next one may cut the
+    files into other pieces and number the rows anew. To find rows again, save this table or start
+    from ``stored`` documents.
     """
-    return docs.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
+    return texts_of(_with_ids(docs))
+
+
+def stored(docs: DataFrame) -> DataFrame:
+    """Save the documents with a number each: ``row_id``, and ``row`` with all their columns."""
+    return saved(_with_ids(docs), "documents")
+
+
+def _with_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+
+
+def texts_of(rows: DataFrame) -> DataFrame:
+    """``row_id``, ``doc_id`` and ``text`` of stored documents."""
+    return rows.select(
+        "row_id", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").cast("string").alias("text")
     )
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_id`` is not in ``dropped``."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The stored documents, with all their columns, whose ``row_id`` is not in ``dropped``."""
     return rows.join(dropped.select("row_id"), "row_id", "left_anti").select("row.*")
 
 

@@ -1,14 +1,17 @@
 """Exact and near duplicates against brute-force versions."""
 
+import itertools
 import random
 import re
 from itertools import combinations
 
 import numpy as np
 
+from scorekeep.llm import exact_dedup, mixing, near_dedup, quality, tables
 from scorekeep.llm.components import connected_components
 from scorekeep.llm.exact_dedup import build_index, directory, drop_exact_duplicates, duplicate_groups
 from scorekeep.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from scorekeep.llm.tables import saved
 
 
 def stays(rows):
@@ -115,3 +118,33 @@ def test_components_of_a_long_chain(spark):
 def test_tables_without_rows(no_docs):
     assert drop_exact_duplicates(no_docs).count() == 0
     assert drop_near_duplicates(no_docs).count() == 0
+
+
+def test_rows_are_found_again_when_files_are_read_in_other_pieces(spark, documents, labels, tmp_path, monkeypatch):
+    """The number of cores changes between reads, as when an executor is lost or joins."""
+    documents.repartitionByRange(6, "doc_id").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    cores, key = itertools.cycle([1, 8]), "spark.sql.leafNodeDefaultParallelism"
+
+    def saved_on_other_cores(table, name):
+        spark.conf.set(key, next(cores))
+        return saved(table, name)
+
+    for module in (tables, exact_dedup, near_dedup, mixing, quality):
+        monkeypatch.setattr(module, "saved", saved_on_other_cores)
+    try:
+        check_near(docs)
+        stages = (drop_exact_duplicates, drop_near_duplicates, mixing.mixed_documents, lambda x: quality.good_documents(x, labels))
+        for stage in stages:
+            spark.conf.set(key, 8)
+            kept = stage(docs)
+            found = []
+            for n in (1, 8):
+                spark.conf.set(key, n)
+                found.append(sorted(row.doc_id for row in kept.select("doc_id").collect()))
+            assert found[0] == found[1]
+            if stage is drop_exact_duplicates:
+                texts = {re.sub(r"[\x20\x09-\x0D]", "", row.text or "") for row in documents.collect()}
+                assert len(found[0]) == len(texts)
+    finally:
+        spark.conf.unset(key)

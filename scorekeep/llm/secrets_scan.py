@@ -9,7 +9,7 @@ identifiers. The string is reported as ``random`` if its log-likelihood ratio is
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,6 @@ from scorekeep.llm.spans import SPANS, overlaps
 from scorekeep.llm.tables import numbered, per_text, saved
 
 KINDS = ("assign", "access", "hex")
-MAX_DOCUMENTS = 2_000
 LEAST_RATIO = 12.0
 PRIOR_RANDOM, PRIOR_ORDINARY = 1_000.0, 5.0
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -53,20 +52,16 @@ class MarkovModels:
     ratios: np.ndarray
 
     @classmethod
-    def fit(cls, random: list[str], ordinary: list[str]) -> MarkovModels:
-        """Train on labelled strings.
+    def fit(cls, random: np.ndarray, ordinary: np.ndarray) -> MarkovModels:
+        """Train on how often each character follows each other one in strings of both kinds.
 
         Where a pair was hardly seen, random strings take all characters for equally likely, and
         ordinary ones take each for as likely as it is on the whole.
         """
         models = []
-        for strings, evenly in ((random, True), (ordinary, False)):
-            counts = np.zeros((len(ALPHABET), len(ALPHABET)))
-            for string in strings:
-                codes = _codes(string)
-                np.add.at(counts, (codes[:-1], codes[1:]), 1)
+        for counts, evenly in ((random, True), (ordinary, False)):
             overall = np.ones(len(ALPHABET)) if evenly else counts.sum(axis=0) + 1
-            counts += (PRIOR_RANDOM if evenly else PRIOR_ORDINARY) * overall / overall.sum()
+            counts = counts + (PRIOR_RANDOM if evenly else PRIOR_ORDINARY) * overall / overall.sum()
             models.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
         return cls(models[0] - models[1])
 
@@ -76,12 +71,44 @@ class MarkovModels:
 
 
 def _codes(string: str) -> np.ndarray:
-    """Positions in the alphabet; other characters are left out."""
+    """Positions in the alphabet, which ``_GAP`` follows; other characters are left out."""
     codes = _CODE_OF[np.frombuffer(string.encode("ascii", "ignore"), np.uint8)]
     return codes[codes >= 0]
 
 
-_CODE_OF = np.array([ALPHABET.find(chr(i)) for i in range(256)])
+_GAP = "\n"
+_CODE_OF = np.array([(ALPHABET + _GAP).find(chr(i)) for i in range(256)])
+
+
+def _ordinary_words(text: str) -> set[str]:
+    return set(_ORDINARY.findall(text))
+
+
+def _secret_value(found: str) -> list[str]:
+    """What is assigned, without the name and the quotes before it."""
+    return [re.split("[=:\"' ]+", found)[-1]]
+
+
+def count_pairs(texts: DataFrame, strings: Callable[[str], Iterable[str]]) -> np.ndarray:
+    """How often each character follows each other one in the strings of every ``text``.
+
+    All texts count, whole. The driver gets one number for each pair of the alphabet.
+    """
+    side = len(ALPHABET) + 1  # one more for the gap between two strings
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(side * side, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                codes = _codes(_GAP.join(strings(text or "")))
+                np.add.at(counts, codes[:-1] * side + codes[1:], 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], names=["pair", "n"])
+
+    counts = np.zeros(side * side)
+    for pair, n in texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] = n
+    return counts.reshape(side, side)[:-1, :-1]
 
 
 def _finder() -> Callable[[str], tuple]:
@@ -98,17 +125,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Spans have ``kind``, ``start`` and ``end`` in code points and are ordered by start; ``random``
     ones never overlap ``base``. Null and empty texts have no spans. The models are trained on what
-    the patterns find in, and the ordinary words of, at most ``MAX_DOCUMENTS`` documents each.
+    the patterns find in all documents and on the different ordinary words of each.
     """
     texts = numbered(docs)
     returns = StructType().add("base", SPANS).add("secrets", ArrayType(StringType())).add("strings", SPANS)
     found = saved(texts.select("doc_id", per_text(_finder, returns)("text").alias("f")).select("doc_id", "f.*"), "strings")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    random = found.where(F.size("secrets") > 0).orderBy(*order).select("secrets").limit(MAX_DOCUMENTS)
-    ordinary = per_text(lambda: lambda text: sorted(set(_ORDINARY.findall(text)))[:1_000], ArrayType(StringType()))
-    plain = texts.orderBy(*order).limit(MAX_DOCUMENTS).select(ordinary("text").alias("words"))
-    values = [re.split("[=:\"' ]+", secret)[-1] for row in random.collect() for secret in row.secrets]
-    models = MarkovModels.fit(values, [word for row in plain.collect() for word in row.words])
+    secrets = found.select(F.explode("secrets").alias("text"))
+    models = MarkovModels.fit(count_pairs(secrets, _secret_value), count_pairs(texts, _ordinary_words))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -28,7 +28,7 @@ LARGEST_REPEAT = 3.0
 BLOCK_ROWS = 50_000
 WEIGHTS = (1.0, 2.0, 3.0)
 _TINY = 1e-9
-_UNIT = "part long, row_id long, size long, chance double, extra int"
+_UNIT = "part long, key long, row_id long, size long, chance double, extra int"
 
 
 def word_targets(sizes: list[int], weights: list[float], most: float = LARGEST_REPEAT) -> list[float]:
@@ -81,19 +81,19 @@ def landing(sizes: list[float], chances: list[float]) -> list[float]:
 def _fly(batches: Iterator[pa.RecordBatch], seed: int, last: bool) -> Iterator[pa.RecordBatch]:
     """Run the flight, or at last the landing, of each part; rows come sorted by part."""
     schema = pa.schema(
-        [("part", pa.int64()), ("row_id", pa.int64()), ("size", pa.int64()), ("chance", pa.float64()), ("extra", pa.int32())]
+        [("part", pa.int64()), ("key", pa.int64()), ("row_id", pa.int64()), ("size", pa.int64()), ("chance", pa.float64()), ("extra", pa.int32())]
     )
 
     def done(part: int, units: list[tuple]) -> pa.RecordBatch:
-        ids, sizes, chances = zip(*units, strict=True)
+        keys, ids, sizes, chances = zip(*units, strict=True)
         chances = landing(sizes, chances) if last else flight(sizes, chances, np.random.default_rng([seed, part]))
         extra = [None if _TINY < x < 1 - _TINY else round(x) for x in chances]
-        columns = ([part] * len(ids), ids, sizes, chances, extra)
+        columns = ([part] * len(ids), keys, ids, sizes, chances, extra)
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, schema.types, strict=True)], schema=schema)
 
     part, units = None, []
     for batch in batches:
-        columns = (batch.column(name).to_pylist() for name in ("part", "row_id", "size", "chance"))
+        columns = (batch.column(name).to_pylist() for name in ("part", "key", "row_id", "size", "chance"))
         for own, *unit in zip(*columns, strict=True):
             if units and own != part:
                 yield done(part, units)
@@ -110,8 +110,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) ->
     Sources in code point order, null last, weigh ``weights`` in turn and share the words of the
     whole table; no document is taken more than three times. A size is the number of words in a
     text (null: 0). Returns ``row_id``, ``doc_id``, ``size``, ``source_size``, ``target`` and
-    ``times``, one row per document row. The same table, read in the same pieces, gives the same mix.
-    The sources' names and totals are the only thing the driver holds.
+    ``times``, one row per document row. The same table gives the same mix on any number of cores; only
+    rows that share ``doc_id`` and size may change places. The driver holds the sources' names and totals.
     """
     return _mix(docs.withColumn("row_id", F.monotonically_increasing_id()), weights, seed)
 
@@ -141,7 +141,11 @@ def _mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -
     )
     length = F.floor(F.log2(F.col("size") + 1)).cast("long")
     units = planned.select(
-        _part(F.col("number"), length, F.col("blocks")).alias("part"), "row_id", "size", "chance"
+        _part(F.col("number"), length, F.col("blocks"), F.xxhash64("doc_id")).alias("part"),
+        F.xxhash64("doc_id").alias("key"),
+        "row_id",
+        "size",
+        "chance",
     )
     flown = saved(_flown(units, seed), "flight")
     decided, undecided = flown.where("extra is not null"), flown.where("extra is null")
@@ -149,23 +153,25 @@ def _mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -
     while blocks:
         blocks //= BLOCK_ROWS // 2
         source, length = F.shiftright("part", 40), F.shiftright("part", 32) % 256
-        again = undecided.select(_part(source, length, F.lit(blocks + 1)).alias("part"), "row_id", "size", "chance")
+        again = undecided.select(
+            _part(source, length, F.lit(blocks + 1), F.col("key")).alias("part"), "key", "row_id", "size", "chance"
+        )
         flown = saved(_flown(again, seed + 1), "flight")
         decided, undecided = decided.unionByName(flown.where("extra is not null")), flown.where("extra is null")
-    left = undecided.select(F.shiftright("part", 40).alias("part"), "row_id", "size", "chance")
+    left = undecided.select(F.shiftright("part", 40).alias("part"), "key", "row_id", "size", "chance")
     extra = decided.unionByName(_flown(left, seed, last=True)).select("row_id", "extra")
     return planned.join(extra, "row_id").select(
         "row_id", "doc_id", "size", "source_size", "target", (F.col("sure") + F.col("extra")).cast("int").alias("times")
     )
 
 
-def _part(source: Column, length: Column, blocks: Column) -> Column:
-    """Number of the block that a document flies in: by source, power of two of its length, and row."""
-    return source * (1 << 40) + length * (1 << 32) + F.pmod(F.xxhash64("row_id"), blocks)
+def _part(source: Column, length: Column, blocks: Column, key: Column) -> Column:
+    """Number of the block that a document flies in: by source, power of two of its length, and key."""
+    return source * (1 << 40) + length * (1 << 32) + F.pmod(key, blocks)
 
 
 def _flown(units: DataFrame, seed: int, last: bool = False) -> DataFrame:
-    ordered = units.repartition("part").sortWithinPartitions("part", "row_id")
+    ordered = units.repartition("part").sortWithinPartitions("part", "key", "size", "row_id")
     return ordered.mapInArrow(lambda batches: _fly(batches, seed, last), _UNIT)
 
 

@@ -99,16 +99,17 @@ def _measured(text: str | Column) -> Column:
     return per_text(lambda: measures, ArrayType(DoubleType()))(text)
 
 
-def _trained(measured: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> QualityModel:
-    """Model of the labelled documents among ``doc_id`` and ``measures``."""
-    sample = training_sample(measured, labels, "quality", folds, held_out, MAX_LABELLED).select("measures", "label").collect()
+def _trained(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> QualityModel:
+    """Model of the labelled documents, which have ``measures`` or else a ``text`` to measure."""
+    sample = training_sample(docs, labels, "quality", folds, held_out, MAX_LABELLED)
+    measured = F.col("measures") if "measures" in docs.columns else _measured("text").alias("measures")
+    sample = sample.select(measured, "label").collect()
     known = np.array([row.measures for row in sample], float).reshape(len(sample), MEASURES)
     return fit(known, np.array([row.label for row in sample]))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with all their columns whose score reaches the threshold."""
-    # Saved with their measures, so that no score has to find its document again.
-    rows = saved(docs.select(F.struct("*").alias("row"), _measured(F.col("text").cast("string")).alias("measures")), "measured")
-    model = _trained(rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "measures"), labels)
+    model = _trained(numbered(docs), labels)
+    rows = docs.select(F.struct("*").alias("row"), _measured(F.col("text").cast("string")).alias("measures"))
     return rows.where(model.score(F.col("measures")) >= THRESHOLD).select("row.*")

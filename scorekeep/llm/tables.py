@@ -37,12 +37,21 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def stored(docs: DataFrame) -> DataFrame:
-    """Save the documents with a number each: ``row_id``, and ``row`` with all their columns."""
+    """The documents with a number each: ``row_id``, and ``row`` with all their columns.
+
+    Every later read gives each row the same number. That is its ``doc_id`` where all ids are there
+    and differ, and nothing is written. Otherwise the documents are saved with new numbers.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    found = docs.agg(F.count("*").alias("rows"), F.count_distinct(doc_id).alias("ids")).first()
+    if found["rows"] == found["ids"]:
+        return _with_ids(docs, doc_id)
     return saved(_with_ids(docs), "documents")
 
 
-def _with_ids(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+def _with_ids(docs: DataFrame, row_id: Column | None = None) -> DataFrame:
+    row_id = F.monotonically_increasing_id() if row_id is None else row_id
+    return docs.select(row_id.alias("row_id"), F.struct("*").alias("row"))
 
 
 def texts_of(rows: DataFrame) -> DataFrame:
@@ -53,8 +62,11 @@ def texts_of(rows: DataFrame) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The stored documents, with all their columns, whose ``row_id`` is not in ``dropped``."""
-    return rows.join(dropped.select("row_id"), "row_id", "left_anti").select("row.*")
+    """The stored documents, with all their columns, whose ``row_id`` is not in ``dropped``.
+
+    The numbers are saved first. Spark then knows their size, and moves no document to drop a few.
+    """
+    return rows.join(saved(dropped.select("row_id"), "dropped"), "row_id", "left_anti").select("row.*")
 
 
 def per_text(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.llm import (
+    alignment,
     byte_bpe,
     exact_dedup,
     line_rules,
@@ -23,6 +24,7 @@ from scorekeep.llm import (
     secrets_scan,
     token_counts,
     toxicity,
+    trie_bpe,
 )
 from scorekeep.llm.labelled import fold
 from scorekeep.llm.spans import count_of, written
@@ -130,3 +132,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it survives the cleaning of its lines."""
     return line_rules.clean_lines(_documents(spark, folder)).drop("clean_text")
+
+
+def merge_bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every text by a trie of its words, decode it again and return both digests."""
+    vocabulary = trie_bpe.MergeVocabulary.from_file(f"{_tokenizers(tokenizers)}/byte_bpe_50k.json")
+    encoded = trie_bpe.encode(_documents(spark, folder).select("doc_id", "text"), vocabulary)
+    # Saved in between, so that no executor holds the encoder and the decoder at the same time.
+    encoded = saved(encoded.select("doc_id", "ids"), "token-ids")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(trie_bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every text, and how common their links are."""
+    vocabulary = trie_bpe.MergeVocabulary.from_file(f"{_tokenizers(tokenizers)}/byte_bpe_50k.json", special=False)
+    with open(f"{_tokenizers(tokenizers)}/piece_bpe_32k.model", "rb") as file:
+        aligned = alignment.align(_documents(spark, folder), vocabulary, file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return alignment.score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -68,9 +68,10 @@ class PieceEncoder:
     def packed(self, texts: list[str]) -> list[bytes | None]:
         """Ids of a space and each text as 32-bit integers; None where the ids' bytes are not those of the text."""
         split = [self._segments(" " + text) for text in texts]
+        present = {segment for segments in split for segment in segments}
         if len(self._known) >= MAX_CACHED_WORDS:
-            self._known.clear()
-        new = list({segment for segments in split for segment in segments} - self._known.keys())
+            self._known = {segment: self._known[segment] for segment in present & self._known.keys()}
+        new = list(present - self._known.keys())
         for segment, ids in zip(new, self._model.encode([segment[1:] for segment in new], num_threads=1), strict=True):
             ids = ids or self._space
             same = b"".join(map(self.entries.__getitem__, ids)) == segment.encode()

@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from scorekeep.llm.byte_bpe import SPLIT_PATTERN
 
-MAX_CACHED_WORDS = 150_000
+MAX_CACHED_WORDS = 250_000
 MAX_CACHED_LENGTH = 64
 MAX_KNOWN_PAIRS = 400_000
 CHARACTERS_AT_ONCE = 1_000_000
@@ -114,7 +114,7 @@ class TrieEncoder:
         lengths = [set() for _ in range(256)]
         for entry in self._tokens:
             lengths[entry[-1]].add(len(entry))
-        self._lengths = [sorted(own, reverse=True) for own in lengths]
+        self._lengths = list(map(sorted, lengths))
         self._sizes = list(map(len, vocabulary.entries))
         self._pairs: dict[int, bool] = {}
         self._cut = regex.compile(SPLIT_PATTERN).findall
@@ -157,7 +157,8 @@ class TrieEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(data) + 1):
-                for length in lengths[data[end - 1]]:
+                # Most often the last token grows by a byte; else short tokens are likelier than long ones.
+                for length in (sizes[last[-1]] + 1 if end > 1 else 1, *lengths[data[end - 1]]):
                     start = end - length
                     token = tokens.get(data[start:end]) if start >= 0 else None
                     if token is None:
@@ -187,9 +188,11 @@ class TrieEncoder:
     def packed(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers."""
         split = list(map(self._words, texts))
+        present = set(chain.from_iterable(split))
         if len(self._known) >= MAX_CACHED_WORDS:
-            self._known = dict(self._fixed)
-        new = set(chain.from_iterable(split)) - self._known.keys()
+            # Words that are in use now are likely to come again.
+            self._known = {word: self._known[word] for word in present & self._known.keys()} | self._fixed
+        new = present - self._known.keys()
         self._encode_words(list(new))
         packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
         for word in new:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.plans import analytics, audits, fantasy, matches, model, predictions, ratings, sheets
+from scorekeep.plans import analytics, audits, fantasy, matches, model, predictions, ratings, repairs, sheets
 from scorekeep.rules import DEFAULT_RULES
-from scorekeep.sources import files
+from scorekeep.sources import files, imports, payloads
 from scorekeep.sources.tables import Tables
 from scorekeep.streaming import jobs as streaming_jobs
 
@@ -74,6 +74,10 @@ def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_table(spark, path)
 
 
+def stage_round_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matches.stage_round_audit(_League(spark, data_dir).classified())
+
+
 def player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-player match rows published by event, with invalid matches set aside in the
     quarantine table first."""
@@ -173,6 +177,56 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, schemas.STANDINGS).select("league_id", "team", "points", "rank")
 
 
+def import_matches(spark: SparkSession, source: str, folder: str) -> None:
+    """Import saved match responses, one a line, and write each event's status line from them."""
+    responses = payloads.read_responses(spark, source, per_line=True)
+    imports.write_raw_tables(folder, match_log=payloads.matches_of(responses))
+    status = payloads.latest_stages(responses).withColumn("updated_at", F.lit(_now(spark)).cast("timestamp"))
+    path = workspace.output_path(spark, "event_update_status_text", source)
+    files.write_text(matches.status_line(status), path, ["event_id"], small_keys=True)
+
+
+def standings_from_files(spark: SparkSession, source: str, season_events: DataFrame) -> DataFrame:
+    """Published league standings from match responses (``source/matches``) and roster files
+    (``source/rosters``)."""
+    folder = workspace.output_path(spark, "imported", source)
+    import_matches(spark, f"{source}/matches", folder)
+    rosters = payloads.read_roster_files(spark, f"{source}/rosters")
+    imports.write_raw_tables(folder, roster_lines=rosters, season_events=season_events)
+    return league_standings(spark, folder)
+
+
+def leaderboard_from_files(spark: SparkSession, source: str, contests: DataFrame) -> DataFrame:
+    """Published leaderboards from match responses (``source/matches``) and exports of whole sheet tabs
+    (``source/sheets``, one a line).  Contests whose column range can't be read are set aside."""
+    folder = workspace.output_path(spark, "imported", source)
+    import_matches(spark, f"{source}/matches", folder)
+    tabs = payloads.read_sheet_values(spark, f"{source}/sheets", per_line=True)
+    files.write_table(sheets.unreadable_ranges(contests), workspace.output_path(spark, "contest_quarantine", source))
+    imports.write_raw_tables(folder, sheet_rows=sheets.cut_to_range(tabs, contests), contests=contests)
+    return contest_leaderboards(spark, folder)
+
+
+def standings_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _League(spark, data_dir)
+    versions = matches.match_versions(lg.tables.match_log())
+    return fantasy.standings_corrections(versions, lg.slots(), lg.tables.season_events(), lg.rules)
+
+
+def draft_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play times and points both start from one saved set of current matches."""
+    lg = _League(spark, data_dir)
+    current = workspace.saved(lg.current(), "current-matches")
+    points = lg.points(matches.classified_matches(current, lg.rules))
+    return fantasy.draft_guide(current, points, lg.tables.season_events())
+
+
+def name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    players = workspace.saved(c.player_matches().select("event_id", "player").distinct(), "event-players")
+    return repairs.name_repairs(c.slots(), c.picks(), players, c.tables.season_events(), c.tables.contests())
+
+
 def league_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season player tables, published as CSV per league in position order."""
     lg = _League(spark, data_dir)
@@ -320,6 +374,11 @@ def contest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, schemas.LEADERBOARD).select(*schemas.LEADERBOARD.fieldNames())
 
 
+def predictor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    return predictions.predictor_history(predictions.contest_leaderboards(c.rounds()), c.tables.contests())
+
+
 def predictor_round_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.predictor_round_table(_Contests(spark, data_dir).rounds())
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekeep.operators.ranking import average_tie_rank
+from scorekeep.operators.ranking import average_tie_rank, place_in_order
+from scorekeep.plans.matches import classified_matches, mirror_sides, scored_matches
 from scorekeep.rules import DEFAULT_RULES, Rules
 
 NO_TEAM = "no team"
@@ -20,7 +21,7 @@ MEASURES = ["round_points", "won_games", "lost_games", "points"]
 
 
 def player_event_points(
-    player_matches: DataFrame, rules: Rules = DEFAULT_RULES, extra: bool = False
+    player_matches: DataFrame, rules: Rules = DEFAULT_RULES, extra: bool = False, apart: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per (event_id, player) with the fantasy measures.
 
@@ -28,7 +29,8 @@ def player_event_points(
     round value (a short list fixed by the rules) gets its own conditional series and win
     counters, and the deepest one is picked afterwards.  One shuffle, with map-side
     partial aggregation, instead of two stacked group-bys.  ``extra`` keeps the deepest
-    round's name and counters for placement and career reports.
+    round's name and counters for placement and career reports.  Rows that differ in a column
+    of ``apart`` are scored apart from each other.
     """
     rp = F.col("round_points")
     aggs = [
@@ -47,7 +49,7 @@ def player_event_points(
             F.count(F.lit(1)).alias("series"),
             F.sum("winloss").alias("series_winloss"),
         ]
-    grouped = player_matches.groupBy("event_id", "player").agg(*aggs)
+    grouped = player_matches.groupBy("event_id", "player", *apart).agg(*aggs)
 
     def at_deepest(prefix: str) -> F.Column:
         return F.coalesce(
@@ -59,6 +61,7 @@ def player_event_points(
     out = grouped.select(
         "event_id",
         "player",
+        *apart,
         (F.col("deepest") + F.when(advanced, F.lit(rules.advance_bonus)).otherwise(F.lit(0)))
         .cast("long")
         .alias("round_points"),
@@ -189,11 +192,11 @@ def season_event_pairs(season_events: DataFrame) -> DataFrame:
     return season_events.select("season_id", "event_id").distinct()
 
 
-def season_points(points: DataFrame, season_events: DataFrame) -> DataFrame:
+def season_points(points: DataFrame, season_events: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """Each player's measures summed over the events of each season they played in."""
     return (
         points.join(season_event_pairs(season_events), "event_id")
-        .groupBy("season_id", "player")
+        .groupBy("season_id", "player", *apart)
         .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
     )
 
@@ -205,18 +208,67 @@ def _team_members(slots: DataFrame) -> DataFrame:
     )
 
 
-def league_standings(slots: DataFrame, season_pts: DataFrame) -> DataFrame:
+def league_standings(slots: DataFrame, season_pts: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """Ranked team table of every league over its season: a team's points sum its roster
     rows' season points (a player listed twice counts twice); ties share the truncated
-    average of their positions."""
+    average of their positions.  A league has a table for each value of the columns ``apart``."""
     team_points = (
-        slots.select("league_id", "season_id", "team", "player")
-        .join(season_pts.select("season_id", "player", "points"), ["season_id", "player"], "left")
-        .groupBy("league_id", "team")
+        slots.select("league_id", "season_id", "team", "player", *apart)
+        .join(season_pts.select("season_id", "player", "points", *apart), ["season_id", "player", *apart], "left")
+        .groupBy("league_id", "team", *apart)
         .agg(F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"))
     )
-    return average_tie_rank(team_points, ["league_id"], "points").select(
-        "league_id", "team", "points", "rank"
+    return average_tie_rank(team_points, ["league_id", *apart], "points").select(
+        "league_id", "team", "points", "rank", *apart
+    )
+
+
+def standings_corrections(match_versions: DataFrame, slots: DataFrame, season_events: DataFrame,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every league's table as first reported beside the final one.
+
+    ``match_versions`` holds the first and the last record of each match, told apart by ``final``.
+    Both go through one scoring plan, so the match log is read and shuffled once."""
+    apart = ("final",)
+    sides = mirror_sides(scored_matches(classified_matches(match_versions, rules)), keep=apart)
+    points = season_points(player_event_points(sides, rules, apart=apart), season_events, apart)
+    both = slots.withColumn("final", F.explode(F.array(F.lit(False), F.lit(True))))
+    tables = league_standings(both, points, apart)
+
+    def of(final: bool, column: str) -> F.Column:
+        return F.max(F.when(F.col("final") == final, F.col(column)))
+
+    return tables.groupBy("league_id", "team").agg(
+        of(False, "points").alias("first_points"),
+        of(False, "rank").alias("first_rank"),
+        of(True, "points").alias("points"),
+        of(True, "rank").alias("rank"),
+    )
+
+
+def draft_guide(current: DataFrame, points: DataFrame, season_events: DataFrame) -> DataFrame:
+    """Per season and player scoring in it: in how many events that ended before the season began the
+    player had scored, and the mean of their points there (null without any).
+
+    An event ends with its last known play time, and a season starts with the first one of its
+    events.  Each player's events and season starts are laid on one time line.  A running sum up to a season's
+    start gives its row, so seasons are not paired with all earlier events."""
+    pairs = season_event_pairs(season_events)
+    spans = current.groupBy("event_id").agg(F.min("played_at").alias("started"), F.max("played_at").alias("ended"))
+    starts = pairs.join(spans, "event_id").groupBy("season_id").agg(F.min("started").alias("at")).where("at is not null")
+    scored = points.select("event_id", "player", "points")
+    asked = scored.join(pairs, "event_id").select("season_id", "player").distinct().join(starts, "season_id")
+    known = scored.join(spans, "event_id").select("player", F.col("ended").alias("at"), "points").where("at is not null")
+    line = known.unionByName(asked, allowMissingColumns=True)
+    # At equal times a season's start comes first: only events that ended before it count.
+    earlier = Window.partitionBy("player").orderBy("at", F.col("season_id").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        line.withColumn("events", F.count("points").over(earlier))
+        .withColumn("mean_points", F.sum("points").over(earlier) / F.col("events"))
+        .where("season_id is not null")
+        .select("season_id", "player", "events", F.col("mean_points").cast("double").alias("mean_points"))
     )
 
 
@@ -254,10 +306,9 @@ def league_results(slots: DataFrame, season_pts: DataFrame) -> DataFrame:
 
     A team's standing is the sum of its rostered rows here (each already counts a player
     as often as listed), so the team ranks come from these rows.  Players on no team come
-    last and in the same order in every league, so a season is ranked once: such a player's
+    last and in the same order in every league, so a season is ranked once, range by range: such a player's
     position is the season place, less the league's own players ahead, after all team rows."""
-    by_points = Window.partitionBy("season_id").orderBy(F.col("points").desc(), F.col("player"))
-    placed = season_pts.withColumn("place", F.row_number().over(by_points).cast("long"))
+    placed = place_in_order(season_pts, ["season_id"], [F.col("points").desc(), F.col("player")])
     on_team = (
         _team_members(slots)
         .join(placed, ["season_id", "player"], "left")

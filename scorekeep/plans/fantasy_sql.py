@@ -227,3 +227,25 @@ SELECT a.league_id,
 FROM all_leagues a LEFT JOIN headers h USING (league_id) LEFT JOIN shape sh USING (league_id)
 LEFT JOIN caps c USING (league_id) LEFT JOIN multi m USING (league_id)
 """
+
+FIRST_STANDINGS_SQL = LEAGUE_STANDINGS_SQL.replace("ORDER BY fetched_at DESC", "ORDER BY fetched_at")
+
+STANDINGS_CORRECTIONS_SQL = f"""
+SELECT league_id, team, f.points AS first_points, f.rank AS first_rank, l.points, l.rank
+FROM ({LEAGUE_STANDINGS_SQL}) l JOIN ({FIRST_STANDINGS_SQL}) f USING (league_id, team)
+"""
+
+DRAFT_GUIDE_SQL = f"""
+WITH {PLAYER_EVENT_POINTS_CTE},
+spans AS (SELECT event_id, min(played_at) AS started, max(played_at) AS ended FROM current GROUP BY event_id),
+seasons AS (
+  SELECT season_id, min(started) AS started FROM season_events JOIN spans USING (event_id)
+  GROUP BY season_id HAVING min(started) IS NOT NULL
+),
+asked AS (SELECT DISTINCT season_id, player FROM season_events JOIN player_event_points USING (event_id)),
+known AS (SELECT player, points, ended FROM player_event_points JOIN spans USING (event_id))
+SELECT season_id, a.player, count(k.points) AS events, avg(k.points) AS mean_points
+FROM asked a JOIN seasons s USING (season_id)
+LEFT JOIN known k ON k.player = a.player AND k.ended < s.started
+GROUP BY season_id, a.player
+"""

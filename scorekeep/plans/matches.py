@@ -54,6 +54,20 @@ def current_matches(match_log: DataFrame) -> DataFrame:
     )
 
 
+def match_versions(match_log: DataFrame) -> DataFrame:
+    """The first and the last fetch of every match, flattened, with ``final`` to tell them apart."""
+    fetches = flatten_fetches(match_log)
+    record = F.struct(*[F.col(name) for name in CURRENT_COLUMNS if name != "match_id"])
+    both = fetches.groupBy("match_id").agg(
+        F.min_by(record, "fetched_at").alias("first"), F.max_by(record, "fetched_at").alias("last")
+    )
+    versions = F.array(
+        F.struct(F.lit(False).alias("final"), F.col("first").alias("record")),
+        F.struct(F.lit(True).alias("final"), F.col("last").alias("record")),
+    )
+    return both.select("match_id", F.inline(versions)).select("match_id", "record.*", "final")
+
+
 def stage_rounds(match_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct stage name with its scoring flag, round and round value."""
     names = match_log.select(F.col("eventobj.fullname").alias("fullname")).distinct()
@@ -93,6 +107,12 @@ def match_quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def stage_round_audit(classified: DataFrame) -> DataFrame:
+    """Stage names that count but name no known round, with the current matches they cost."""
+    unknown = classified.where(F.col("round_value").isNull())
+    return unknown.groupBy("event_id", "fullname", "round").agg(F.count(F.lit(1)).cast("long").alias("matches"))
+
+
 def scored_matches(classified: DataFrame) -> DataFrame:
     """One row per valid scoring match, still in side A / side B form."""
     return classified.filter(F.col("reason").isNull()).drop("reason")

@@ -92,3 +92,8 @@ SELECT event_id, match_id, CAST(recency AS BIGINT) AS recency, played_at, fullna
        tag_a, tag_b, sca, scb
 FROM ranked WHERE recency <= 200
 """
+
+STAGE_ROUND_AUDIT_SQL = f"""
+WITH {CLASSIFIED_MATCHES_CTE}
+SELECT event_id, fullname, round, count(*) AS matches FROM checked WHERE round_value IS NULL GROUP BY ALL
+"""

@@ -109,3 +109,16 @@ SELECT p.contest_id, p.round, p.match, p.player,
 FROM sheet_picks p LEFT JOIN per_tab t USING (contest_id, round)
 GROUP BY p.contest_id, p.round, p.match, p.player
 """
+
+PREDICTOR_HISTORY_SQL = f"""
+WITH titles AS (
+  SELECT contest_id, created_at,
+         split_part(split_part(regexp_replace(title, '^[0-9]{{4}} ', ''), ' Season ', 1), ' Super Tournament ', 1) AS series
+  FROM contests
+)
+SELECT series, predictor, contest_id, score, place,
+       row_number() OVER (PARTITION BY series, predictor ORDER BY created_at, contest_id) AS contest_no,
+       count(*) OVER (PARTITION BY series, predictor) AS contests,
+       CAST(sum(score) OVER (PARTITION BY series, predictor) AS BIGINT) AS total_score
+FROM ({CONTEST_LEADERBOARDS_SQL}) JOIN titles USING (contest_id)
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorekeep.functions.ranges import range_bounds
 from scorekeep.functions.scoring import is_score_text, score_part
 
 TAB = ["contest_id", "round"]
@@ -146,10 +147,24 @@ def sheet_quarantine(sheet_rows: DataFrame) -> DataFrame:
 
 
 def range_width(sheet_range: F.Column) -> F.Column:
-    """Columns spanned by a single-letter range like 'B:H'."""
-    first = F.upper(F.split_part(sheet_range, F.lit(":"), F.lit(1)))
-    last = F.upper(F.split_part(sheet_range, F.lit(":"), F.lit(2)))
-    return F.ascii(last) - F.ascii(first) + F.lit(1)
+    """Columns spanned by a range like 'B:H'; null when it can't be read."""
+    first, last = range_bounds(sheet_range)
+    return (last - first + 1).cast("int")
+
+
+def unreadable_ranges(contests: DataFrame) -> DataFrame:
+    """Contests whose column range doesn't name two columns in order, so that no cell is theirs."""
+    return contests.where(range_width(F.col("sheet_range")).isNull()).select("contest_id", "title", "sheet_range")
+
+
+def cut_to_range(tabs: DataFrame, contests: DataFrame) -> DataFrame:
+    """Rows of whole tabs, whose cells start at column A, with only the cells of the contest's range.
+
+    Tabs of unknown contests, and of those with an unreadable range, are left out."""
+    first, last = range_bounds(F.col("sheet_range"))
+    bounds = contests.select("contest_id", first.cast("int").alias("first"), last.cast("int").alias("last"))
+    inside = tabs.join(bounds.where("first is not null"), "contest_id")
+    return inside.withColumn("cells", F.slice("cells", F.col("first"), F.col("last") - F.col("first") + 1)).drop("first", "last")
 
 
 def sheet_range_overflow(sheet_rows: DataFrame, contests: DataFrame) -> DataFrame:

@@ -4,7 +4,11 @@
 import json
 import os
 
-from scorekeep import jobs
+from pyspark.sql import functions as F
+
+from scorekeep import jobs, schemas
+from scorekeep.functions.ranges import range_bounds
+from scorekeep.sources import payloads
 from scorekeep.sources.imports import import_files
 from tests.test_golden import MATCHES, TABS, rows
 
@@ -50,3 +54,43 @@ def test_standings_and_leaderboard_from_files(spark, tmp_path):
     assert rows(standings, ["team"]) == [(1, "Blue", 31, 2), (1, "Green", 31, 2), (1, "Red", 43, 1)]
     board = rows(jobs.contest_leaderboards(spark, folder), ["place", "predictor"])
     assert board == [(1, "ann", 9, 1), (1, "ben", 7, 2), (1, "cat", 0, 3)]
+
+
+def test_column_ranges(spark):
+    ranges = ["B:AA", "b:h", "A:A", "AZ:BA", "H:B", "B", "B:H:K", "B1:H9", "", None, ":", "ZZ:AAA"]
+    first, last = range_bounds(F.col("r"))
+    found = spark.createDataFrame([(r,) for r in ranges], "r string").select("r", first, last).collect()
+    bounds = {"B:AA": (2, 27), "b:h": (2, 8), "A:A": (1, 1), "AZ:BA": (52, 53), "ZZ:AAA": (702, 703)}
+    assert [tuple(row) for row in found] == [(r, *bounds.get(r, (None, None))) for r in ranges]
+
+
+def test_only_the_declared_columns_of_whole_tabs_count(spark, tmp_path):
+    # Made-up tabs from column A on: contest 1 has its cells from B to AA, 2 and 3 have ranges that can't be read.
+    wide = [""] * 23
+    tab = [["Zoe", "", "", "Ann", *wide[1:], "Ben", "Outsider"], ["x", "Group A"], ["x", "ada", "T", "x", *wide[1:], "x", "x"]]
+    (tmp_path / "sheets").mkdir()
+    documents = [{"contest_id": i, "round": "Ro24", "values": tab} for i in (1, 2, 3)]
+    (tmp_path / "sheets" / "tabs.json").write_text("\n".join(map(json.dumps, documents)))
+    write_payload(tmp_path / "matches" / "event_id=1" / "late.json", [match for match in MATCHES if match[1] == 1])
+    contests = [(i, 1, "Cup", cells, None) for i, cells in ((1, "B:AA"), (2, "H:B"), (3, "all"))]
+    board = jobs.leaderboard_from_files(spark, str(tmp_path), spark.createDataFrame(contests, schemas.CONTESTS))
+    assert rows(board, ["place", "predictor"]) == [(1, "ann", 1, 1), (1, "ben", 1, 1)]
+
+
+def test_latest_stage_without_play_times(spark, tmp_path):
+    def response(offset, hour, *stages):
+        objects = [{"match_id": i, "eventobj": {"fullname": stage}} for i, stage in enumerate(stages, offset)]
+        return {"event_id": 4, "fetched_at": f"2030-01-01T{hour}:00:00Z", "offset": offset, "objects": objects}
+
+    # Made-up responses: an old one, and two pages of the newest fetch.
+    pages = [response(2, "12", "Ro16", "Ro24"), response(0, "12", "Final", "Ro4"), response(0, "09", "Ro8"), response(0, "13")]
+    (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, pages)))
+    responses = payloads.read_responses(spark, str(tmp_path), per_line=True)
+    assert [(row.event_id, row.latest_round) for row in payloads.latest_stages(responses).collect()] == [(4, "Final")]
+
+
+def test_responses_keep_every_value(spark, data_root, tmp_path):
+    log = spark.read.schema(schemas.MATCH_LOG).parquet(os.path.join(data_root, "odd", "match_log.parquet"))
+    payloads.write_responses(log, str(tmp_path / "responses"))
+    back = payloads.read_match_payloads(spark, str(tmp_path / "responses"), per_line=True)
+    assert sorted(map(str, back.select(*log.columns).collect())) == sorted(map(str, log.collect()))

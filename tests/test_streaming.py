@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scorekeep import jobs
+from scorekeep import jobs, schemas
+from scorekeep.streaming import current_table
 from scorekeep.streaming import jobs as streaming
 from tests.oracle import rows_of_spark
 
@@ -142,3 +143,29 @@ def test_a_match_that_changes_its_event_stays_one_row_and_days_are_utc(spark, tm
         assert [(str(row.day), row.matches, row.games) for row in days] == [("2030-01-02", 1, 3)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_every_batch_leaves_correct_standings_and_one_row_per_match(spark, landing, tmp_path, monkeypatch):
+    """After each batch the tables are as if computed from the fetches so far; a fetch that stands in no
+    batch yet doesn't count.  Runs merge after every second batch here."""
+    monkeypatch.setattr(current_table, "RUNS_A_LEVEL", 2)
+    src, _, full, _ = landing
+    tables, out = jobs.Tables(spark, src), str(tmp_path)
+    live = streaming.LiveStandings(tables, f"{out}/standings")
+    live.start()
+    table, seen = current_table.CurrentMatchesTable(spark, f"{out}/matches"), []
+    slots = jobs.fantasy.roster_slots(tables.roster_lines())
+    for batch, name in enumerate(sorted(os.listdir(full))[:5]):
+        seen.append(os.path.join(full, name))
+        log = spark.read.schema(schemas.MATCH_LOG)
+        fetches = jobs.matches.flatten_fetches(log.parquet(seen[-1]))
+        for _ in range(2 if batch == 3 else 1):  # batch 3 is replayed
+            table.merge(fetches, batch)
+            live.update(table, fetches, batch)
+        points = jobs.fantasy.player_event_points(jobs.matches.player_matches(log.parquet(*seen)))
+        expected = jobs.fantasy.league_standings(slots, jobs.fantasy.season_points(points, tables.season_events()))
+        assert rows_of_spark(live.read()) == rows_of_spark(expected)
+        assert rows_of_spark(table.read()) == rows_of_spark(jobs.matches.current_matches(log.parquet(*seen)))
+        assert len(table._runs()) <= 3
+    table.compact(4)
+    assert table.versions().count() == table.read().select("match_id").distinct().count()

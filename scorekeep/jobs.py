@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.plans import analytics, audits, fantasy, matches, model, predictions, ratings, repairs, sheets
+from scorekeep.plans import analytics, audits, fantasy, matches, model, pages, predictions, ratings, repairs, sheets
 from scorekeep.rules import DEFAULT_RULES
 from scorekeep.sources import files, imports, payloads
 from scorekeep.sources.tables import Tables
@@ -270,6 +270,25 @@ def standings_with_logos(spark: SparkSession, data_dir: str) -> DataFrame:
     return fantasy.standings_with_logos(_standings(lg), lg.tables.team_logos())
 
 
+def league_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports of every league, then return their pages as the last complete publication has them."""
+    publish_pages(spark, data_dir)
+    return pages.read_pages(spark, workspace.published_path(spark, "league_pages", data_dir))
+
+
+def publish_pages(spark: SparkSession, data_dir: str) -> None:
+    """Write standings, results and status of every league; they are in force once all are written."""
+    lg = _League(spark, data_dir)
+    current = workspace.saved(lg.current(), "current-matches")
+    season = workspace.saved(lg.season_points(lg.points(matches.classified_matches(current, lg.rules))), "season-points")
+    slots = lg.slots()
+    standings = fantasy.standings_with_logos(fantasy.league_standings(slots, season), lg.tables.team_logos())
+    status = pages.league_status(current, slots, lg.tables.season_events()).withColumn("updated_at", F.lit(_now(spark)).cast("timestamp"))
+    path = workspace.output_path(spark, "league_pages", data_dir)
+    pages.write_pages(path, standings, fantasy.league_results(slots, season), status)
+    workspace.declare_complete(spark, "league_pages", data_dir, path)
+
+
 def idle_roster_players(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _League(spark, data_dir)
     return fantasy.idle_roster_players(lg.slots(), lg.points(), lg.tables.season_events())

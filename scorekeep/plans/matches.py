@@ -195,8 +195,8 @@ def recent_matches_topk(current: DataFrame, k: int = 200) -> DataFrame:
     )
 
 
-def event_update_status(current: DataFrame) -> DataFrame:
-    """Per event, the stage of its newest played match and the refresh time.
+def event_update_status(current: DataFrame, key: str = "event_id") -> DataFrame:
+    """Per event, or other ``key``, the stage of its newest played match and the refresh time.
 
     ``max_by`` ignores rows whose ordering key is null, so matches without a play time
     never win; an event with none gets nulls.
@@ -204,19 +204,22 @@ def event_update_status(current: DataFrame) -> DataFrame:
     newest = F.when(
         F.col("played_at").isNotNull(), F.struct(F.col("played_at"), F.col("match_id"))
     )
-    return current.groupBy("event_id").agg(
+    return current.groupBy(key).agg(
         F.max_by("fullname", newest).alias("latest_round"),
         F.max("played_at").alias("latest_played_at"),
     ).withColumn("updated_at", F.current_timestamp())
 
 
-def status_line(status: DataFrame) -> DataFrame:
-    """The published status text of each event."""
+STATUS_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def status_line(status: DataFrame, key: str = "event_id") -> DataFrame:
+    """The published status text of each event, or other ``key``."""
     return status.select(
-        "event_id",
+        key,
         F.format_string(
             "Updated: %s<br><br>Latest round: %s",
-            F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+            F.date_format("updated_at", STATUS_TIME),
             F.coalesce(F.col("latest_round"), F.lit("")),
         ).alias("value"),
     )

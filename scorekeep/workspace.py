@@ -13,7 +13,9 @@ import tempfile
 import uuid
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "spark.scorekeep.outputDir"
 
@@ -63,3 +65,20 @@ def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     return f"{output_root(spark)}/{name}/{source}/{run}"
+
+
+def declare_complete(spark: SparkSession, name: str, data_dir: str, path: str) -> None:
+    """Put the reports that a run wrote into ``path`` in force; call it when all of them are written."""
+    folder = output_path(spark, f"{name}_complete", data_dir)
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.text(folder)
+
+
+def published_path(spark: SparkSession, name: str, data_dir: str) -> str | None:
+    """Folder of the last run that was declared complete.  A run that stopped halfway is never that one."""
+    runs = output_path(spark, f"{name}_complete", data_dir).rsplit("/", 1)[0]
+    try:
+        return spark.read.text(f"{runs}/*").agg(F.max("value")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -46,11 +46,7 @@ _SCHEMA = pa.schema(
 
 
 class PieceEncoder:
-    """Ids by a sentencepiece model, which puts a space before each text and writes it as U+2581.
-
-    Where no piece goes on past a space that follows another character, texts are encoded in
-    segments of spaces and what follows them; ids of short ones are remembered.
-    """
+    """Ids by a sentencepiece model, which puts a space before each text and writes it as U+2581."""
 
     def __init__(self, model: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -60,27 +56,55 @@ class PieceEncoder:
             bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in zip(ids, pieces, strict=True)
         ]
-        whole = any(re.search("[^▁]▁", piece) for piece in pieces)
-        self._segments = re.compile(r"(?s).+" if whole else r" +[^ ]*").findall
+        # Whether a piece may go on past a space that follows another character.
+        self.crosses_words = any(re.search("[^▁]▁", piece) for piece in pieces)
         self._space = [self._model.piece_to_id("▁")]
-        self._known: dict[str, bytes | None] = {}
 
     def packed(self, texts: list[str]) -> list[bytes | None]:
-        """Ids of a space and each text as 32-bit integers; None where the ids' bytes are not those of the text."""
-        split = [self._segments(" " + text) for text in texts]
+        """Ids of texts that begin with a space, as 32-bit integers; None where their bytes are not those of the text."""
+        encoded = [ids or self._space for ids in self._model.encode([text[1:] for text in texts], num_threads=1)]
+        entry = self.entries.__getitem__
+        return [
+            struct.pack(f"<{len(ids)}i", *ids) if b"".join(map(entry, ids)) == text.encode() else None
+            for text, ids in zip(texts, encoded, strict=True)
+        ]
+
+
+class _Segments:
+    """Ids of both sides, looked up by segments of a text that neither side's tokens cross.
+
+    A segment begins with a space after a character that is no white space. Ids of short ones are remembered.
+    """
+
+    def __init__(self, a: TrieEncoder, b: PieceEncoder):
+        self._a, self._b = a, b
+        self._words, self._spaces = re.compile(" +[^ ]*").findall, re.compile(r"[^\S ] ").search
+        self._cut = re.compile(r"(?<=\S)(?= )").split
+        self._known: dict[str, tuple[bytes, bytes | None]] = {}
+
+    def _split(self, text: str) -> list[str]:
+        if self._b.crosses_words:
+            return [text]
+        return self._cut(text) if self._spaces(text) else self._words(text)
+
+    def packed(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of a space and each text on both sides; none for empty texts and those that side B can't give back."""
+        split = [self._split(f" {text}") if text else [] for text in texts]
         present = {segment for segments in split for segment in segments}
         if len(self._known) >= MAX_CACHED_WORDS:
             self._known = {segment: self._known[segment] for segment in present & self._known.keys()}
         new = list(present - self._known.keys())
-        for segment, ids in zip(new, self._model.encode([segment[1:] for segment in new], num_threads=1), strict=True):
-            ids = ids or self._space
-            same = b"".join(map(self.entries.__getitem__, ids)) == segment.encode()
-            self._known[segment] = struct.pack(f"<{len(ids)}i", *ids) if same else None
-        found = [list(map(self._known.__getitem__, segments)) for segments in split]
+        self._known.update(zip(new, zip(self._a.packed(new), self._b.packed(new), strict=True), strict=True))
+        a, b = [], []
+        for segments in split:
+            ours, theirs = zip(*map(self._known.__getitem__, segments), strict=True) if segments else ((), ())
+            usable = None not in theirs
+            a.append(b"".join(ours) if usable else b"")
+            b.append(b"".join(theirs) if usable else b"")
         for segment in new:
             if len(segment) > MAX_CACHED_LENGTH:
                 del self._known[segment]
-        return [None if None in own else b"".join(own) for own in found]
+        return a, b
 
 
 @dataclass
@@ -109,21 +133,19 @@ class Aligner:
     """Alignments of texts, by vocabularies of which one encodes a space and the text, the other adds it."""
 
     def __init__(self, a: MergeVocabulary, b: bytes):
-        entries, self._a, self._b = a.by_id(), TrieEncoder(a), PieceEncoder(b)
+        entries, pieces = a.by_id(), PieceEncoder(b)
+        self._segments = _Segments(TrieEncoder(a), pieces)
         self._a_lengths = np.zeros(max(entries) + 1, np.int64)
         self._a_lengths[list(entries)] = list(map(len, entries.values()))
-        self._b_lengths = np.array(list(map(len, self._b.entries)))
+        self._b_lengths = np.array(list(map(len, pieces.entries)))
         self._numbers = max(len(self._a_lengths), len(self._b_lengths))
         # Every id as it is written after a comma, as the first of a group, and as the group's first of side B.
         self._written = [f"{mark}{i}" for mark in ",;|" for i in range(self._numbers)]
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], pa.Array]:
         """Tokens of both sides, groups, groups as text and links of each text."""
-        packed = self._b.packed(texts)
-        usable = [bool(text) and own is not None for text, own in zip(texts, packed, strict=True)]
-        own = iter(self._a.packed([" " + text for text, use in zip(texts, usable, strict=True) if use]))
-        a = _Side.of([next(own) if use else b"" for use in usable], self._a_lengths)
-        b = _Side.of([ids if use else b"" for ids, use in zip(packed, usable, strict=True)], self._b_lengths)
+        ours, theirs = self._segments.packed(texts)
+        a, b = _Side.of(ours, self._a_lengths), _Side.of(theirs, self._b_lengths)
         if not len(a.ids):
             none = np.zeros(len(texts), np.int64)
             return none, none, none, [""] * len(texts), _links(none[:0], none[:0], none[:0], none[:0], len(texts))

@@ -86,7 +86,8 @@ def _ordinary_words(text: str) -> set[str]:
 
 def _secret_value(found: str) -> list[str]:
     """What is assigned, without the name and the quotes before it."""
-    return [re.split("[=:\"' ]+", found)[-1]]
+    assigned = _ASSIGN.match(found)
+    return [assigned[1] if assigned else found]
 
 
 def count_pairs(texts: DataFrame, strings: Callable[[str], Iterable[str]]) -> np.ndarray:

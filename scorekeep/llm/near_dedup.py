@@ -6,8 +6,10 @@
    compared with the first node of each of its buckets only, on the full sets, so a bucket of any
    size costs one comparison a member. Links found so join nodes into components.
 3. In buckets that still hold several components, members of different components are compared
-   with each other: signatures first, full sets where those come near. Large buckets are dealt out
-   in pairs of blocks. This finds the links that do not lead to a bucket's first node.
+   with each other where they share one of their rarest shingles, as all similar sets must:
+   signatures first, full sets where those come near. Pages of one template, which share all but
+   their own words, so cost nothing beyond a look at those words. Large buckets are dealt out in
+   pairs of blocks. This finds the links that do not lead to a bucket's first node.
 
 Two sets of similarity 0.8 share no band with a probability of about three in a million.
 """
@@ -154,17 +156,46 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     )
 
 
+def _sharing_rare_shingles(sets: tuple[np.ndarray, ...], labels: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the earlier ones of other labels that may reach the similarity; sets come by size.
+
+    Sets of n shingles or more that are similar have at least c in common, so in any order of all
+    shingles, the first n - c + 1 of one hold one of the other's first. Here shingles of a single
+    label come first, which no pair of labels can share, and then the rarest.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.unique(labels, return_inverse=True)[1], sizes)
+    low, high = np.full(len(counts), len(sets)), np.full(len(counts), -1)
+    np.minimum.at(low, shingle, owner)
+    np.maximum.at(high, shingle, owner)
+    order = np.lexsort([counts, low != high])
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    shared_from = np.count_nonzero(low == high)
+    holders: dict[int, list[int]] = {}
+    for i, own in enumerate(np.split(rank[shingle], np.cumsum(sizes)[:-1])):
+        n, own = len(own), np.sort(own)
+        common_with_larger, common_with_smaller = -(-2 * percent * n // (100 + percent)), -(-percent * n // 100)
+        rare = own[: n - common_with_smaller + 1]
+        found = [holders[r] for r in rare[rare >= shared_from].tolist() if r in holders]
+        if found:
+            yield i, np.unique(np.concatenate(found))
+        rare = own[: n - common_with_larger + 1]
+        for r in rare[rare >= shared_from].tolist():
+            holders.setdefault(r, []).append(i)
+
+
 def _crossing(held: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
     """Links that join the components of some nodes, each component pair joined once."""
     if len(held) < 2:
         return
-    nodes, labels, slots, sets = zip(*held, strict=True)
+    nodes, labels, slots, sets = zip(*sorted(held, key=lambda member: len(member[3])), strict=True)
     labels, sizes = np.array(labels), np.array([len(x) for x in sets])
     slots = np.frombuffer(b"".join(slots), np.uint8).reshape(len(held), -1)
-    for i in range(1, len(held)):
-        alike = (slots[:i] == slots[i]).mean(axis=1) >= LEAST_ESTIMATE
-        fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
-        for j in np.flatnonzero(alike & fits & (labels[:i] != labels[i])):
+    for i, earlier in _sharing_rare_shingles(sets, labels, percent):
+        apart = earlier[(labels[earlier] != labels[i]) & (100 * sizes[earlier] >= percent * sizes[i])]
+        for j in apart[(slots[apart] == slots[i]).mean(axis=1) >= LEAST_ESTIMATE]:
             if labels[j] != labels[i]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if common * (100 + percent) >= percent * (sizes[i] + sizes[j]):

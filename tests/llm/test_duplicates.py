@@ -11,6 +11,7 @@ from scorekeep.llm import exact_dedup, mixing, near_dedup, quality, tables
 from scorekeep.llm.components import connected_components
 from scorekeep.llm.exact_dedup import build_index, directory, drop_exact_duplicates, duplicate_groups
 from scorekeep.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from scorekeep.llm.superminhash import signature
 from scorekeep.llm.tables import saved
 
 
@@ -148,3 +149,25 @@ def test_rows_are_found_again_when_files_are_read_in_other_pieces(spark, documen
                 assert len(found[0]) == len(texts)
     finally:
         spark.conf.unset(key)
+
+
+def test_pages_of_one_template_are_linked_as_by_brute_force():
+    # Made-up shingles: pages share a template and differ in their own text, some only a little.
+    draw = np.random.default_rng(8)
+    pages = []
+    for _ in range(12):
+        template = draw.integers(0, 1 << 62, 120)
+        for own in (2, 8, 14, 40):
+            pages += [np.unique(np.r_[template, draw.integers(0, 1 << 62, own)]) for _ in range(3)]
+    bare = [(i, i, signature(page.view(np.uint64), 160).astype(np.uint8).tobytes(), page) for i, page in enumerate(pages)]
+    expected, found = list(range(len(pages))), list(range(len(pages)))
+
+    def join(labels, a, b):
+        labels[:] = [min(labels[a], labels[b]) if label in (labels[a], labels[b]) else label for label in labels]
+
+    for a, b in combinations(range(len(pages)), 2):
+        if 100 * len(np.intersect1d(pages[a], pages[b])) >= 80 * len(np.union1d(pages[a], pages[b])):
+            join(expected, a, b)
+    for a, b in near_dedup._crossing(bare, 80):
+        join(found, a, b)
+    assert found == expected and 12 < len(set(found)) < len(pages)

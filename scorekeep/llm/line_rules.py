@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Letters of scripts that set no blanks between words; about two of them make a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 SYMBOL = r"[#*$%&|<>]"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -36,12 +38,14 @@ def keeps_line(line: Column) -> Column:
 
     A line fails when over one in twenty of its characters is a symbol of markup or menus, when
     it doubles its exclamation or question marks three times, when it holds a boilerplate phrase, or
-    when it is a label: under five words without any sentence punctuation.
+    when it is a label: under five words without any sentence punctuation of any script. In scripts
+    without blanks, two letters count as a word.
     """
     menu = F.regexp_count(line, F.lit(SYMBOL)) * 20 > F.length(line)
-    shouting = F.regexp_count(line, F.lit(r"[!?]{2,}")) >= 3
+    shouting = F.regexp_count(line, F.lit(r"[!?！？]{2,}")) >= 3
     boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    label = ~line.rlike(r"[.,;:!?]") & (F.regexp_count(line, F.lit(WORD)) < 5)
+    short = (F.regexp_count(line, F.lit(WORD)) < 5) & (F.regexp_count(line, F.lit(UNSPACED)) < 10)
+    label = short & ~line.rlike(r"[.,;:!?。、，；：！？．।॥؟،؛۔።]")
     return ~(menu | shouting | boilerplate | label)
 
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from scorekeep.llm.spans import SPANS, overlaps
+from scorekeep.llm.spans import SPANS, overlap_with
 from scorekeep.llm.tables import numbered, per_text, saved
 
 KINDS = ("email", "ip", "card", "phone")
-LABELERS = 4
+LEAST_DIGITS = 7
 ROUNDS = 100
 
 # Words that announce an identifying number, and words that announce a harmless one.
@@ -35,7 +35,8 @@ _NOT_DIGIT = re.compile("[^0-9]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![\w.+])[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,}+(?!\w)")
+# Takes in a whole run of digits, also one that is too short or ends in a letter, so none is read twice.
+_NUMBER = re.compile(r"(?<![\w.+])[+(]?[0-9](?:[ ().\-/]{0,2}[0-9])*+(\w?)")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -81,19 +82,21 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, list[int], list[int], bool]]:
     """Numbers of seven digits or more: start, end, votes, features and whether a pattern covers them."""
-    found = []
+    found, overlaps = [], overlap_with(known)
     for match in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
         start, end = match.span()
         digits = _NOT_DIGIT.sub("", match[0])
+        if match[1] or len(digits) < LEAST_DIGITS:
+            continue
         before = {word.lower() for word in _WORD.findall(text[max(0, start - 30) : start])[-2:]}
         announced = bool(before & PRIVATE_WORDS) - bool(before & HARMLESS_WORDS)
         near = text[max(0, start - 4) : start] + text[end : end + 4]
-        covered = overlaps(start, end, known)
+        covered = overlaps(start, end)
         votes = [
             1 if covered else 0,
             announced,
             -1 if _DIGIT.search(near) else 1 if before else 0,
-            -1 if len(set(digits)) < 3 or len(digits) > 40 else int(_is_card(digits) or match[0][0] == "+"),
+            -1 if len(set(digits)) < 3 or len(digits) > 40 else int(len(digits) < len(match[0])),
         ]
         features = [
             len(digits) < 9,

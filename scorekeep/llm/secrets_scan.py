@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from scorekeep.llm.spans import SPANS, overlaps
+from scorekeep.llm.spans import SPANS, overlap_with
 from scorekeep.llm.tables import numbered, per_text, saved
 
 KINDS = ("assign", "access", "hex")
@@ -115,7 +115,8 @@ def count_pairs(texts: DataFrame, strings: Callable[[str], Iterable[str]]) -> np
 def _finder() -> Callable[[str], tuple]:
     def find(text: str) -> tuple:
         base = pattern_spans(text)
-        strings = [m for m in _STRING.finditer(text) if not overlaps(*m.span(), base)]
+        known = overlap_with(base)
+        strings = [m for m in _STRING.finditer(text) if not known(*m.span())]
         return base, [text[start:end] for _, start, end in base], [(m[0], *m.span()) for m in strings]
 
     return find

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -20,6 +24,17 @@ def count_of(spans: str | Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def overlaps(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    """Whether a stretch shares a character with any span."""
-    return any(start < other_end and other_start < end for _, other_start, other_end in spans)
+def overlap_with(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Test of whether a stretch (start, end) shares a character with any of the spans.
+
+    The spans are sorted once, so that each test takes a search among them instead of a pass.
+    """
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts = [start for start, _ in ordered]
+    reach = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps

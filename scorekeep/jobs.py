@@ -294,6 +294,13 @@ def idle_roster_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return fantasy.idle_roster_players(lg.slots(), lg.points(), lg.tables.season_events())
 
 
+def shared_tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points with and without the shared tags both start from one saved set of scored matches."""
+    lg = _League(spark, data_dir)
+    scored = workspace.saved(matches.scored_matches(lg.classified()), "scored-matches")
+    return fantasy.shared_tag_points(scored, lg.slots(), lg.tables.season_events(), lg.rules)
+
+
 def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _League(spark, data_dir)
     return fantasy.player_ownership(lg.slots(), lg.season_points(lg.points()))
@@ -407,6 +414,20 @@ def pick_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.pick_consensus(sheets.sheet_picks(rows), sheets.sheet_predictors(rows))
 
 
+def crowd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The picks are saved once; the crowd's choice and everyone's scores start from them."""
+    c = _Contests(spark, data_dir)
+    picks = workspace.saved(c.picks(), "picks")
+    predictors = sheets.sheet_predictors(c.tables.sheet_rows())
+    return predictions.crowd_scores(picks, predictors, c.tables.contests(), c.player_matches(), c.rules)
+
+
+def scored_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Contests(spark, data_dir)
+    parsed = sheets.parse_tabs(c.tables.sheet_rows())
+    return predictions.scored_sheets(parsed, c.tables.contests(), c.player_matches(), c.rules)
+
+
 # ---------------------------------------------------------------------------------------
 # Event and player reports
 

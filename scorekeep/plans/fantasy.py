@@ -85,6 +85,34 @@ def player_event_points(
     ).select("event_id", "player", *MEASURES, *([c for c in out.columns if c not in ("event_id", "player") + tuple(MEASURES)]))
 
 
+def shared_tag_points(
+    scored: DataFrame, slots: DataFrame, season_events: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Players whose tag several ids used in one event, with what each id would have earned alone.
+
+    ``shared_points`` is what the tag earned for all of them together, and ``leagues`` counts the
+    leagues that have the tag on a roster in a season with the event. A missing id is one more id."""
+    own_id = F.when(F.col("side") == "A", F.col("id_a")).otherwise(F.col("id_b"))
+    sides = mirror_sides(scored, ("id_a", "id_b")).withColumn("player_id", own_id)
+    key = ["event_id", "player"]
+    ids = F.count_distinct("player_id") + F.max(F.col("player_id").isNull().cast("int"))
+    shared = sides.groupBy(*key).agg(ids.alias("ids")).where("ids > 1").select(*key)
+    rows = sides.join(shared, key)
+    alone = player_event_points(rows, rules, extra=True, apart=("player_id",))
+    together = player_event_points(rows, rules).select(*key, F.col("points").alias("shared_points"))
+    rostered = slots.select("league_id", "season_id", "player").distinct()
+    seasons = season_events.select("season_id", "event_id").distinct()
+    leagues = (
+        shared.join(seasons, "event_id")
+        .join(rostered, ["season_id", "player"])
+        .groupBy(*key)
+        .agg(F.count_distinct("league_id").alias("leagues"))
+    )
+    return alone.join(together, key).join(leagues, key, "left").select(
+        *key, "player_id", "series", "points", "shared_points", F.coalesce("leagues", F.lit(0)).cast("long").alias("leagues")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Roster files
 

@@ -249,3 +249,21 @@ FROM asked a JOIN seasons s USING (season_id)
 LEFT JOIN known k ON k.player = a.player AND k.ended < s.started
 GROUP BY season_id, a.player
 """
+
+# Points as if everyone who shares a tag had a name of their own.
+POINTS_BY_ID_SQL = "WITH " + PLAYER_EVENT_POINTS_CTE.replace(
+    "lower(tag_a) AS player", "{'tag': lower(tag_a), 'id': id_a} AS player"
+).replace("'B', lower(tag_b)", "'B', {'tag': lower(tag_b), 'id': id_b}") + """
+SELECT event_id, player.tag AS player, player.id AS player_id, points,
+       (SELECT count(*) FROM player_matches m WHERE m.event_id = p.event_id AND m.player IS NOT DISTINCT FROM p.player) AS series
+FROM player_event_points p
+"""
+
+SHARED_TAG_POINTS_SQL = f"""
+WITH {PLAYER_EVENT_POINTS_CTE}, {ROSTER_SLOTS_CTE},
+own AS (SELECT *, count(*) OVER (PARTITION BY event_id, player) AS ids FROM ({POINTS_BY_ID_SQL}))
+SELECT event_id, player, o.player_id, o.series, o.points, p.points AS shared_points,
+       (SELECT count(DISTINCT r.league_id) FROM roster_slots r JOIN season_events s USING (season_id)
+        WHERE s.event_id = o.event_id AND r.player = o.player) AS leagues
+FROM own o JOIN player_event_points p USING (event_id, player) WHERE ids > 1
+"""

@@ -122,3 +122,56 @@ SELECT series, predictor, contest_id, score, place,
        CAST(sum(score) OVER (PARTITION BY series, predictor) AS BIGINT) AS total_score
 FROM ({CONTEST_LEADERBOARDS_SQL}) JOIN titles USING (contest_id)
 """
+
+MAJORITY_PICKS_SQL = f"""
+SELECT contest_id, round, match, player,
+       (SELECT {{'won': q.won, 'lost': q.lost}} FROM sheet_picks q
+        WHERE q.contest_id = c.contest_id AND q.round = c.round AND q.match = c.match AND q.player = c.player
+          AND q.won IS NOT NULL AND q.lost IS NOT NULL
+        GROUP BY q.won, q.lost
+        HAVING 2 * count(*) > (SELECT count(*) FROM sheet_picks a WHERE a.contest_id = c.contest_id
+                                 AND a.round = c.round AND a.match = c.match AND a.player = c.player)) AS series
+FROM ({PICK_CONSENSUS_SQL}) c
+WHERE share > 0.5 AND round IN ('Ro24', 'Ro16', 'Ro8', 'Ro4', 'Final')
+"""
+
+# The crowd takes the place of all predictors in the scoring of rounds.
+CROWD_ROUNDS_SQL = f"""
+WITH {ROUND_SCORES_CTE.replace("FROM sheet_picks p JOIN", "FROM crowd_picks p JOIN").replace(
+    "picks_e AS", f'''crowd_picks AS (
+  SELECT contest_id, round, match, player, 'crowd' AS predictor, series.won AS won, series.lost AS lost
+  FROM ({MAJORITY_PICKS_SQL})
+),
+picks_e AS''')}
+SELECT contest_id, (SELECT count(*) FROM crowd_picks p WHERE p.contest_id = r.contest_id) AS picks,
+       CAST(sum(score) AS BIGINT) AS score
+FROM round_scores r GROUP BY contest_id
+"""
+
+CROWD_SCORES_SQL = f"""
+SELECT b.contest_id, coalesce(max(c.picks), 0) AS picks, coalesce(max(c.score), 0) AS score,
+       1 + count(*) FILTER (WHERE b.score > coalesce(c.score, 0)) AS place, count(*) AS predictors
+FROM ({CONTEST_LEADERBOARDS_SQL}) b LEFT JOIN ({CROWD_ROUNDS_SQL}) c USING (contest_id)
+GROUP BY b.contest_id
+"""
+
+SCORED_SHEETS_SQL = f"""
+WITH {ROUND_SCORES_CTE},
+earned AS (
+  SELECT contest_id, round, row_no, position, 2 * CAST(winner_ok AS INT) + CAST(score_ok AS INT) AS points FROM playoff_picks
+  UNION ALL
+  SELECT contest_id, round, row_no, position, 1 FROM picks_e p
+  WHERE EXISTS (SELECT 1 FROM group_survivors s WHERE s.event_id = p.event_id AND s.round = p.round AND s.player = p.player)
+),
+points AS (
+  SELECT DISTINCT contest_id, round, row_no, position, CAST(coalesce(points, 0) AS VARCHAR) AS points
+  FROM sheet_picks LEFT JOIN earned USING (contest_id, round, row_no, position)
+  WHERE round IN ('Ro24', 'Ro16', 'Ro8', 'Ro4', 'Final')
+),
+by_row AS (
+  SELECT contest_id, round, row_no, map_from_entries(list((position, points))) AS won_at FROM points GROUP BY ALL
+)
+SELECT contest_id, round, row_no,
+       list_transform(cells, lambda cell, i: coalesce(won_at[i - 1], cell)) AS cells
+FROM sheet_rows LEFT JOIN by_row USING (contest_id, round, row_no)
+"""

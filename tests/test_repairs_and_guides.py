@@ -22,6 +22,9 @@ def folder(request, data_root):
         (jobs.stage_round_audit, matches_sql.STAGE_ROUND_AUDIT_SQL),
         (jobs.predictor_history, predictions_sql.PREDICTOR_HISTORY_SQL),
         (jobs.league_results, fantasy_sql.LEAGUE_RESULTS_SQL),
+        (jobs.shared_tag_points, fantasy_sql.SHARED_TAG_POINTS_SQL),
+        (jobs.crowd_scores, predictions_sql.CROWD_SCORES_SQL),
+        (jobs.scored_sheets, predictions_sql.SCORED_SHEETS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep import schemas, workspace
-from scorekeep.plans import analytics, audits, fantasy, matches, model, pages, predictions, ratings, repairs, sheets
+from scorekeep.plans import analytics, audits, fantasy, leads, matches, model, pages, predictions, ratings, repairs, sheets
 from scorekeep.rules import DEFAULT_RULES
 from scorekeep.sources import files, imports, payloads
 from scorekeep.sources.tables import Tables
@@ -213,6 +213,11 @@ def standings_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return fantasy.standings_corrections(versions, lg.slots(), lg.tables.season_events(), lg.rules)
 
 
+def league_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _League(spark, data_dir)
+    return leads.league_leads(lg.tables.match_log(), lg.slots(), lg.tables.season_events(), lg.rules)
+
+
 def draft_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play times and points both start from one saved set of current matches."""
     lg = _League(spark, data_dir)

@@ -20,6 +20,20 @@ BLOCK_ROWS = 1_000
 MEASURES = ["round_points", "won_games", "lost_games", "points"]
 
 
+def _at_deepest(prefix: str, rules: Rules) -> F.Column:
+    return F.coalesce(*[F.when(F.col("deepest") == v, F.col(f"{prefix}{v}")) for v in rules.round_point_levels])
+
+
+def _advanced(rules: Rules) -> F.Column:
+    return F.lit(2) * _at_deepest("_w", rules) > _at_deepest("_n", rules)
+
+
+def deepest_round_points(rules: Rules) -> F.Column:
+    """Value of the round ``deepest`` with the bonus for winning more than half of its series, which
+    the columns ``_n<value>`` and ``_w<value>`` count for each round value."""
+    return F.col("deepest") + F.when(_advanced(rules), F.lit(rules.advance_bonus)).otherwise(F.lit(0))
+
+
 def player_event_points(
     player_matches: DataFrame, rules: Rules = DEFAULT_RULES, extra: bool = False, apart: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -50,29 +64,19 @@ def player_event_points(
             F.sum("winloss").alias("series_winloss"),
         ]
     grouped = player_matches.groupBy("event_id", "player", *apart).agg(*aggs)
-
-    def at_deepest(prefix: str) -> F.Column:
-        return F.coalesce(
-            *[F.when(F.col("deepest") == v, F.col(f"{prefix}{v}")) for v in rules.round_point_levels]
-        )
-
-    deep_n, deep_w = at_deepest("_n"), at_deepest("_w")
-    advanced = F.lit(2) * deep_w > deep_n
     out = grouped.select(
         "event_id",
         "player",
         *apart,
-        (F.col("deepest") + F.when(advanced, F.lit(rules.advance_bonus)).otherwise(F.lit(0)))
-        .cast("long")
-        .alias("round_points"),
+        deepest_round_points(rules).cast("long").alias("round_points"),
         F.col("won_games").cast("long").alias("won_games"),
         F.col("lost_games").cast("long").alias("lost_games"),
         *(
             [
                 F.col("deepest_round"),
-                deep_n.cast("long").alias("deepest_series"),
-                at_deepest("_s").cast("long").alias("deepest_series_won"),
-                advanced.alias("advanced"),
+                _at_deepest("_n", rules).cast("long").alias("deepest_series"),
+                _at_deepest("_s", rules).cast("long").alias("deepest_series_won"),
+                _advanced(rules).alias("advanced"),
                 F.col("series").cast("long").alias("series"),
                 F.col("series_winloss").cast("long").alias("series_winloss"),
             ]

@@ -17,17 +17,20 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekeep.llm.byte_bpe import SPLIT_PATTERN
 from scorekeep.llm.tables import saved
-from scorekeep.llm.trie_bpe import MAX_CACHED_LENGTH, MAX_CACHED_WORDS, MergeVocabulary, TrieEncoder, portions
+from scorekeep.llm.trie_bpe import MAX_CACHED_LENGTH, MAX_CACHED_WORDS, MergeVocabulary, portions
 
 MOST_PAIRS_AT_ONCE = 2_000_000
 _LINKS = "array<struct<a: int, b: int, times: int>>"
@@ -45,6 +48,30 @@ _SCHEMA = pa.schema(
 )
 
 
+class MergeEncoder:
+    """Ids by a merge vocabulary; the names of special tokens in texts are plain text."""
+
+    def __init__(self, vocabulary: MergeVocabulary):
+        ranks = {entry: rank for rank, entry in enumerate(vocabulary.entries)}
+        self._encode_short, self._encode_part = (
+            tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (SPLIT_PATTERN, "(?s).+")
+        )
+        self._cut = regex.compile(SPLIT_PATTERN).findall
+        self._ids = vocabulary.ids
+
+    def _encode(self, text: str) -> list[int]:
+        if len(text) <= MAX_CACHED_LENGTH:
+            return self._encode_short(text)
+        # The library can't split millions of blanks in a row, so long texts are split first.
+        return list(chain.from_iterable(map(self._encode_part, self._cut(text))))
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts as 32-bit integers."""
+        number = self._ids.__getitem__
+        return [struct.pack(f"<{len(ranks)}i", *map(number, ranks)) for ranks in map(self._encode, texts)]
+
+
 class PieceEncoder:
     """Ids by a sentencepiece model, which puts a space before each text and writes it as U+2581."""
 
@@ -76,11 +103,12 @@ class _Segments:
     A segment begins with a space after a character that is no white space. Ids of short ones are remembered.
     """
 
-    def __init__(self, a: TrieEncoder, b: PieceEncoder):
+    def __init__(self, a: MergeEncoder, b: PieceEncoder):
         self._a, self._b = a, b
         self._words, self._spaces = re.compile(" +[^ ]*").findall, re.compile(r"[^\S ] ").search
         self._cut = re.compile(r"(?<=\S)(?= )").split
-        self._known: dict[str, tuple[bytes, bytes | None]] = {}
+        self._known_a: dict[str, bytes] = {}
+        self._known_b: dict[str, bytes | None] = {}
 
     def _split(self, text: str) -> list[str]:
         if self._b.crosses_words:
@@ -90,20 +118,22 @@ class _Segments:
     def packed(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Ids of a space and each text on both sides; none for empty texts and those that side B can't give back."""
         split = [self._split(f" {text}") if text else [] for text in texts]
-        present = {segment for segments in split for segment in segments}
-        if len(self._known) >= MAX_CACHED_WORDS:
-            self._known = {segment: self._known[segment] for segment in present & self._known.keys()}
-        new = list(present - self._known.keys())
-        self._known.update(zip(new, zip(self._a.packed(new), self._b.packed(new), strict=True), strict=True))
+        present = set().union(*split)
+        if len(self._known_a) >= MAX_CACHED_WORDS:
+            kept = present & self._known_a.keys()
+            self._known_a, self._known_b = ({segment: known[segment] for segment in kept} for known in (self._known_a, self._known_b))
+        new = list(present - self._known_a.keys())
+        self._known_a.update(zip(new, self._a.packed(new), strict=True))
+        self._known_b.update(zip(new, self._b.packed(new), strict=True))
         a, b = [], []
         for segments in split:
-            ours, theirs = zip(*map(self._known.__getitem__, segments), strict=True) if segments else ((), ())
+            theirs = list(map(self._known_b.__getitem__, segments))
             usable = None not in theirs
-            a.append(b"".join(ours) if usable else b"")
+            a.append(b"".join(map(self._known_a.__getitem__, segments)) if usable else b"")
             b.append(b"".join(theirs) if usable else b"")
         for segment in new:
             if len(segment) > MAX_CACHED_LENGTH:
-                del self._known[segment]
+                del self._known_a[segment], self._known_b[segment]
         return a, b
 
 
@@ -134,7 +164,7 @@ class Aligner:
 
     def __init__(self, a: MergeVocabulary, b: bytes):
         entries, pieces = a.by_id(), PieceEncoder(b)
-        self._segments = _Segments(TrieEncoder(a), pieces)
+        self._segments = _Segments(MergeEncoder(a), pieces)
         self._a_lengths = np.zeros(max(entries) + 1, np.int64)
         self._a_lengths[list(entries)] = list(map(len, entries.values()))
         self._b_lengths = np.array(list(map(len, pieces.entries)))

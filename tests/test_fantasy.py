@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorekeep import jobs
 from scorekeep.plans import fantasy, fantasy_sql
@@ -41,3 +42,16 @@ def test_against_reference_sql(spark, folder, con, job, sql):
 def test_results_of_many_blocks(spark, folder, con, monkeypatch, job, sql):
     monkeypatch.setattr(fantasy, "BLOCK_ROWS", 7)
     assert_same(job(spark, folder), con, sql)
+
+
+def test_rows_of_a_large_season_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fantasy, "BLOCK_ROWS", 20)
+    slots = spark.range(40).selectExpr("id league_id", "1L season_id", "1L slot", "'Red' team", "concat('p', id) player")
+    points = spark.range(100).selectExpr("5L event_id", "1L season_id", "concat('p', id) player", *[f"id {m}" for m in fantasy.MEASURES])
+    seasons = spark.createDataFrame([(1, 5)], "season_id long, event_id long")
+    results = fantasy.league_results(slots, points.drop("event_id"))
+    for rows in (results, fantasy.league_event_results(slots, points.drop("season_id"), seasons).where("team = 'no team'")):
+        tasks = rows.select("league_id", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        assert len(tasks) >= 5 and max(task["count"] for task in tasks) < 2_000
+    places = results.select("league_id", F.spark_partition_id().alias("task")).distinct()
+    assert results.count() == 4_000 and places.count() == 40

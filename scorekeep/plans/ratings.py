@@ -3,7 +3,7 @@
 Elo is sequential: every update reads the ratings the two players had just before the
 match, so the whole history forms one chain.  The matches are cut into consecutive time
 ranges of bounded size; each range is rated by one task that starts from the ratings its
-players had after the previous range, and the rating table is checkpointed between
+players had after the previous range, and the rating table is saved between
 ranges.  Memory per task is bounded by the range size, not by the archive size.
 """
 
@@ -85,32 +85,24 @@ def _rate_range(matches: pd.DataFrame, prior: pd.DataFrame) -> pd.DataFrame:
 def player_elo_ratings(
     spark: SparkSession, scored: DataFrame, range_rows: int = DEFAULT_RANGE_ROWS
 ) -> DataFrame:
-    workspace.checkpoint_dir(spark)
-    m = elo_matches(scored).persist()
-    try:
-        total = m.count()
-        n_ranges = max(1, math.ceil(total / range_rows))
-        if n_ranges > 1:
-            cuts = m.approxQuantile("t", [i / n_ranges for i in range(1, n_ranges)], 0.0001)
-            bounds = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))])
-            m_ranged = m.withColumn("range", F.size(F.filter(bounds, lambda x: x < F.col("t"))))
-        else:
-            m_ranged = m.withColumn("range", F.lit(0))
-        ratings = spark.createDataFrame([], RATING_SCHEMA)
-        for r in range(n_ranges):
-            chunk = m_ranged.filter(F.col("range") == r)
-            players = chunk.select(F.explode(F.array("a", "b")).alias("player")).distinct()
-            prior = ratings.join(players, "player", "left_semi").withColumn("range", F.lit(r))
-            updated = (
-                chunk.groupBy("range")
-                .cogroup(prior.groupBy("range"))
-                .applyInPandas(_rate_range, RATING_SCHEMA)
-            )
-            ratings = (
-                ratings.join(updated.select("player"), "player", "left_anti")
-                .unionByName(updated)
-                .checkpoint()
-            )
-        return ratings
-    finally:
-        m.unpersist()
+    """Rate the ranges one after the other.  The matches are saved with a folder for each range, so that
+    a range reads its own matches only, however many ranges there are."""
+    matches = workspace.saved(elo_matches(scored), "elo-matches")
+    n_ranges = max(1, math.ceil(matches.count() / range_rows))
+    if n_ranges > 1:
+        cuts = matches.approxQuantile("t", [i / n_ranges for i in range(1, n_ranges)], 0.0001)
+        bounds = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))])
+        ranged = matches.withColumn("range", F.size(F.filter(bounds, lambda x: x < F.col("t"))))
+        matches = workspace.saved(ranged.repartition("range"), "elo-ranges", "range")
+    else:
+        matches = matches.withColumn("range", F.lit(0))
+    ratings = spark.createDataFrame([], RATING_SCHEMA)
+    for r in range(n_ranges):
+        chunk = matches.filter(F.col("range") == r)
+        players = chunk.select(F.explode(F.array("a", "b")).alias("player")).distinct()
+        prior = ratings.join(players, "player", "left_semi").withColumn("range", F.lit(r))
+        updated = chunk.groupBy("range").cogroup(prior.groupBy("range")).applyInPandas(_rate_range, RATING_SCHEMA)
+        updated = workspace.saved(updated, "elo-updates")
+        others = ratings.join(updated.select("player"), "player", "left_anti")
+        ratings = workspace.saved(others.unionByName(updated), "elo-ratings")
+    return ratings

@@ -106,6 +106,19 @@ def test_sheet_problems(spark, tmp_path):
     ]
 
 
+def test_elo_rates_each_range_once(spark, data_root, monkeypatch):
+    scored = matches.scored_matches(jobs._League(spark, os.path.join(data_root, "sf0.001")).classified())
+    calls, rate = spark.sparkContext.accumulator(0), ratings.rate_sequence
+
+    def counted(chunk, prior):
+        calls.add(1)
+        return rate(chunk, prior)
+
+    monkeypatch.setattr(ratings, "_rate_range", counted)
+    ratings.player_elo_ratings(spark, scored, range_rows=10**9).collect()
+    assert calls.value == 1
+
+
 def test_elo_matches_brute_force(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     lg = jobs._League(spark, folder)

@@ -91,3 +91,11 @@ def test_matches_without_ids_keep_theirs_when_newer_ones_come(spark, tmp_path):
     assert len(set(after.values())) == 4
     assert before[1, "ox", 1] == after[1, "ox", 1] and before[1, "elk", 1] == after[1, "elk", 3]
     assert not set(ids("third", 2, [match("ox", 2)]).values()) & set(after.values())
+
+
+def test_keys_of_a_table_share_a_bounded_number_of_folders(spark, tmp_path):
+    rows = spark.range(2_000).selectExpr("id % 500 AS event_id", "id")
+    files.write_table(rows, str(tmp_path / "table"), "event_id")
+    folders = [sorted({row.event_id for row in spark.read.parquet(str(folder)).collect()}) for folder in (tmp_path / "table").glob("*=*")]
+    assert len(folders) <= files.KEY_GROUPS and sorted(sum(folders, [])) == list(range(500))
+    assert spark.read.parquet(str(tmp_path / "table")).select("event_id", "id").exceptAll(rows).count() == 0

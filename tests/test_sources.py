@@ -99,3 +99,9 @@ def test_keys_of_a_table_share_a_bounded_number_of_folders(spark, tmp_path):
     folders = [sorted({row.event_id for row in spark.read.parquet(str(folder)).collect()}) for folder in (tmp_path / "table").glob("*=*")]
     assert len(folders) <= files.KEY_GROUPS and sorted(sum(folders, [])) == list(range(500))
     assert spark.read.parquet(str(tmp_path / "table")).select("event_id", "id").exceptAll(rows).count() == 0
+
+
+def test_reports_of_small_keys_are_not_read_back_one_by_one(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for table, key in ((jobs.league_standings(spark, folder), "league_id"), (jobs.contest_leaderboards(spark, folder), "contest_id")):
+        assert len(table.inputFiles()) < table.select(key).distinct().count()

@@ -105,3 +105,19 @@ def test_reports_of_small_keys_are_not_read_back_one_by_one(spark, data_root):
     folder = f"{data_root}/sf0.001"
     for table, key in ((jobs.league_standings(spark, folder), "league_id"), (jobs.contest_leaderboards(spark, folder), "contest_id")):
         assert len(table.inputFiles()) < table.select(key).distinct().count()
+
+
+def test_a_report_for_each_small_key_is_written_in_one_go(spark, tmp_path):
+    rows = [(1, ""), (1, None), (2, " x "), (2, 'a "b", c'), (3, "two\nlines"), (None, "ö")]
+    table = spark.createDataFrame(rows, "n long, text string").withColumn("place", F.length("text"))
+    by_spark, direct = f"{tmp_path}/by_spark", f"file:{tmp_path}/direct"
+    for path in (by_spark, direct):
+        files.write_csv(table, path, ["n"], [F.desc("place")], small_keys=True)
+        assert rows_of_spark(files.read_csv(spark, path, table.schema).select(*table.columns)) == rows_of_spark(table)
+
+    def texts(folder):
+        return {path.parent.name: path.read_bytes() for path in (tmp_path / folder).glob("n=*/[!.]*")}
+
+    assert texts("direct") == texts("by_spark") and len(texts("direct")) == 4
+    # Spark's writer leaves a checksum beside each file that it makes, at the cost of a process for each.
+    assert not list((tmp_path / "direct").glob("n=*/.*"))

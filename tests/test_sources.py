@@ -121,3 +121,15 @@ def test_a_report_for_each_small_key_is_written_in_one_go(spark, tmp_path):
     assert texts("direct") == texts("by_spark") and len(texts("direct")) == 4
     # Spark's writer leaves a checksum beside each file that it makes, at the cost of a process for each.
     assert not list((tmp_path / "direct").glob("n=*/.*"))
+
+
+def test_roster_files_are_written_by_many_tasks(spark, tmp_path):
+    lines = spark.range(400).selectExpr("id AS league_id", "1L AS season_id", "0L AS line_no", "'Red, Blue' AS line")
+    path = f"file:{tmp_path}/rosters"
+    tasks = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("rosters", "rosters")
+    payloads.write_roster_files(lines, path)
+    stages = [tasks.getStageInfo(s) for job in tasks.getJobIdsForGroup("rosters") for s in tasks.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(stages, key=lambda stage: stage.stageId).numTasks > 1
+    assert rows_of_spark(payloads.read_roster_files(spark, path).select(*lines.columns)) == rows_of_spark(lines)

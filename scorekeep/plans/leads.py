@@ -2,12 +2,17 @@
 
 A fetch changes a match from its own day until the next fetch of that match. So each day's last fetch
 of a match counts once from its day on, and is taken back on the day of the next. Running sums of these
-changes give every player's record in an event, then every team's points, on the days when they change.
+changes give every player's record in an event, and so by how much their points change on which days.
 No day's standings are computed anew.
+
+Leagues of a season are dealt to blocks.  Each block gets the changes of a player once, however many of its
+leagues have that player, and adds them up to its teams' points.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,9 @@ from scorekeep.plans.fantasy import deepest_round_points, season_event_pairs
 from scorekeep.plans.matches import classified_matches, flatten_fetches, mirror_sides, scored_matches
 from scorekeep.rules import DEFAULT_RULES, Rules
 
+BLOCK_LEAGUES = 1_000
+LEADS = "league_id long, since int, days long, leaders array<string>"
+
 
 def _utc_day(time: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
@@ -27,10 +35,8 @@ def _running(by: list[str]) -> Window:
 def daily_versions(match_log: DataFrame) -> DataFrame:
     """The last fetch of each match on each UTC day with one: ``day``, and ``until``, the day of its next."""
     fetches = flatten_fetches(match_log).withColumn("day", _utc_day("fetched_at"))
-    record = F.struct(*[F.col(name) for name in fetches.columns if name not in ("match_id", "day")])
-    newest = fetches.groupBy("match_id", "day").agg(F.max_by(record, "fetched_at").alias("record"))
-    following = F.lead("day").over(Window.partitionBy("match_id").orderBy("day"))
-    return newest.select("match_id", "day", following.alias("until"), "record.*")
+    following = F.lead("day").over(Window.partitionBy("match_id").orderBy("fetched_at"))
+    return fetches.withColumn("until", following).where("until is null or until != day")
 
 
 def point_changes(versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,6 +46,9 @@ def point_changes(versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         F.struct(F.col("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign"))
     )
     turned = sides.withColumn("turns", turns).drop("day", "until").select("*", F.inline("turns")).where("day is not null")
+    # One exchange serves the daily sums and the running ones.
+    turned = turned.select("event_id", "player", "day", "sign", "won", "lost", "winloss", "round_points")
+    turned = turned.repartition("event_id", "player")
     counts = {"games": F.col("won") - F.col("lost")}
     for value in rules.round_point_levels:
         here = F.col("round_points") == value
@@ -69,6 +78,45 @@ def season_days(match_log: DataFrame, season_events: DataFrame) -> DataFrame:
     )
 
 
+def in_blocks(slots: DataFrame) -> DataFrame:
+    """Roster slots with the ``block`` of their league, one of as many as the leagues of its season need."""
+    blocks = slots.groupBy("season_id").agg(F.ceil(F.count_distinct("league_id") / BLOCK_LEAGUES).alias("blocks"))
+    block = F.pmod(F.xxhash64("league_id"), F.col("blocks")).alias("block")
+    return slots.join(blocks, "season_id").select("season_id", block, "league_id", "team", "player")
+
+
+def changes_by_block(slots: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per block and player on its rosters: the days when the player's points in the season changed, and by how much."""
+    at = F.collect_list(F.struct(F.unix_date("day").alias("day"), F.col("change").cast("int").alias("change")))
+    players = changes.groupBy("season_id", "player").agg(at.alias("at"))
+    rostered = slots.select("season_id", "block", "player").distinct()
+    return rostered.join(players, ["season_id", "player"]).select(
+        "season_id", "block", "player", F.col("at.day").alias("days"), F.col("at.change").alias("changes")
+    )
+
+
+def _leads_of_block(slots: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
+    """The stretches of all leagues of a block; days are numbers."""
+    known = dict(zip(players["player"], zip(players["days"], players["changes"], strict=True), strict=True))
+    stretches = []
+    for league, roster in slots.groupby("league_id"):
+        names, teams = np.unique(roster["team"].to_numpy(object), return_inverse=True)
+        scoring = [(team, *known[player]) for team, player in zip(teams, roster["player"], strict=True) if player in known]
+        # Every team has its points on the first day and on each day when any team's points change.
+        first, last = roster["first_day"].iloc[0], roster["last_day"].iloc[0]
+        days, at = np.unique(np.concatenate([[first], *(days for _, days, _ in scoring)]), return_inverse=True)
+        points = np.zeros((len(names), len(days)), np.int64)
+        if scoring:
+            team = np.repeat([team for team, _, _ in scoring], [len(days) for _, days, _ in scoring])
+            np.add.at(points, (team, at[1:]), np.concatenate([changes for *_, changes in scoring]))
+        points = points.cumsum(axis=1)
+        leading = points == points.max(axis=0)
+        starts = np.flatnonzero(np.r_[True, (leading[:, 1:] != leading[:, :-1]).any(axis=0)])
+        ends = np.append(days[starts[1:]], last + 1)
+        stretches += [(league, days[i], end - days[i], list(names[leading[:, i]])) for i, end in zip(starts, ends, strict=True)]
+    return pd.DataFrame(stretches, columns=["league_id", "since", "days", "leaders"])
+
+
 def league_leads(
     match_log: DataFrame, slots: DataFrame, season_events: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -77,30 +125,12 @@ def league_leads(
     The teams with the most points lead, all of them if tied. ``since`` is the first day, ``days`` the
     number of days. A league without any match of its season has no rows."""
     changes = point_changes(daily_versions(match_log), rules).join(season_event_pairs(season_events), "event_id")
-    changes = changes.groupBy("season_id", "player", "day").agg(F.sum("change").alias("change")).where("change != 0")
-    team_changes = (
-        slots.select("league_id", "season_id", "team", "player")
-        .join(changes, ["season_id", "player"])
-        .groupBy("league_id", "team", "day")
-        .agg(F.sum("change").alias("change"))
-    )
-    leagues = slots.select("league_id", "season_id", "team").distinct()
-    leagues = leagues.join(season_days(match_log, season_events), "season_id")
-    # Every team has a row on its league's first day and on each day when any team's points change.
-    days = team_changes.select("league_id", "day").union(leagues.select("league_id", "first_day")).distinct()
-    tables = leagues.select("league_id", "team", "last_day").join(days, "league_id")
-    tables = tables.join(team_changes, ["league_id", "team", "day"], "left")
-    points = F.sum(F.coalesce("change", F.lit(0))).over(_running(["league_id", "team"]))
-    leaders = (
-        tables.withColumn("points", points)
-        .groupBy("league_id", "last_day", "day", "points")
-        .agg(F.array_sort(F.collect_set("team")).alias("leaders"))
-        .groupBy("league_id", "last_day", "day")
-        .agg(F.max_by("leaders", "points").alias("leaders"))
-    )
-    in_order = Window.partitionBy("league_id").orderBy("day")
-    stretches = leaders.withColumn("before", F.lag("leaders").over(in_order)).where("not leaders <=> before")
-    end = F.coalesce(F.lead("day").over(in_order), F.date_add("last_day", 1))
-    return stretches.select(
-        "league_id", F.col("day").alias("since"), F.date_diff(end, "day").cast("long").alias("days"), "leaders"
+    spans = season_days(match_log, season_events).select(
+        "season_id", F.unix_date("first_day").alias("first_day"), F.unix_date("last_day").alias("last_day")
     )
+    dealt = in_blocks(slots)
+    block = ["season_id", "block"]
+    # Only seasons with a span have changes, so no block has players without leagues.
+    players = changes_by_block(dealt, changes).toDF(*block, "player", "days", "changes").groupBy(*block)
+    stretches = dealt.join(spans, "season_id").groupBy(*block).cogroup(players).applyInPandas(_leads_of_block, LEADS)
+    return stretches.withColumn("since", F.date_from_unix_date("since"))

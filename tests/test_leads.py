@@ -70,3 +70,14 @@ def test_a_correction_counts_from_its_own_day(spark):
         (1, day, 2, ["Red"]), (1, day + 2 * DAY, 3, ["Blue"]), (1, day + 5 * DAY, 1, ["Blue", "Red"])
     ]
     assert leads.league_leads(log.limit(0), slots, season).count() == 0
+
+
+def test_leagues_of_a_block_share_the_changes_of_a_player(spark, monkeypatch):
+    """Forty leagues with the same two players in one season get each player's changes once a block."""
+    monkeypatch.setattr(leads, "BLOCK_LEAGUES", 20)
+    slots = spark.range(40).selectExpr("id AS league_id", "1L AS season_id", "inline(array(('Red', 'ada'), ('Blue', 'bo'))) AS (team, player)")
+    days = [dt.date(2024, 1, 1) + i * DAY for i in range(30)]
+    changes = spark.createDataFrame([(1, name, day, 1) for name in ("ada", "bo") for day in days], "season_id long, player string, day date, change long")
+    sent = leads.changes_by_block(leads.in_blocks(slots), changes).collect()
+    assert sorted((row.block, row.player) for row in sent) == [(0, "ada"), (0, "bo"), (1, "ada"), (1, "bo")]
+    assert all(len(row.days) == len(row.changes) == 30 for row in sent)

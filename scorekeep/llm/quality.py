@@ -2,8 +2,9 @@
 
 Of two labelled documents the good one is preferred. The probability of that is modelled as the
 logistic function of the difference of their scores, and a score is a weighted sum of measures of
-the text, so the weights are fitted by logistic loss on differences of measures. The threshold is
-the quantile of the training scores that matches the share of bad documents.
+the text, so the weights are fitted by logistic loss on differences of measures. Every labelled
+document is in some pairs. The threshold is the quantile of the scores of all labelled documents
+that matches the share of bad ones.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from scorekeep.llm.labelled import training_sample
+from scorekeep.llm.labelled import training_rows
 from scorekeep.llm.tables import numbered, per_text, saved
+from scorekeep.operators.ranking import place_in_order
 
-MAX_LABELLED = 20_000
-PAIRS = 40_000
-ROUNDS = 300
+PARTNERS = 8
+ROUNDS = 100
 THRESHOLD = 0.7
 MEASURES = 10
 _SYMBOLS = np.frombuffer(b"#*$%&|<>{}[]_~^=\\", np.uint8)
@@ -51,6 +54,10 @@ def measures(text: str) -> list[float]:
     ]
 
 
+def _weighted(values: Column, weights: tuple[float, ...]) -> Column:
+    return sum((values[i] * weight for i, weight in enumerate(weights)), F.lit(0.0))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of the measures and the score of a document that is just good enough."""
@@ -60,38 +67,62 @@ class QualityModel:
 
     def score(self, values: Column) -> Column:
         """Score from 0 to 1; documents at the threshold have ``THRESHOLD``."""
-        raw = sum((values[i] * weight for i, weight in enumerate(self.weights)), F.lit(0.0))
-        return 1 / (1 + F.exp(-(raw - self.threshold) - float(np.log(THRESHOLD / (1 - THRESHOLD)))))
+        return 1 / (1 + F.exp(-(_weighted(values, self.weights) - self.threshold) - float(np.log(THRESHOLD / (1 - THRESHOLD)))))
+
+
+def preference_pairs(placed: DataFrame, good: int, bad: int) -> DataFrame:
+    """``good`` and ``bad`` measures of pairs in which every document occurs.
+
+    The documents have a ``place`` among those with their ``label``. Each one of the larger class
+    meets ``PARTNERS`` of the other, in turn. ``turn`` numbers its partners.
+    """
+    larger, smaller, other = ("good", "bad", bad) if good >= bad else ("bad", "good", good)
+    of_class = {"good": placed.where("label = 1"), "bad": placed.where("label = 0")}
+    turns = of_class[larger].select(
+        F.col("measures").alias(larger), "place", F.explode(F.sequence(F.lit(0), F.lit(PARTNERS - 1))).alias("turn")
+    )
+    turns = turns.withColumn("partner", (F.col("place") - 1 + F.col("turn")) % other + 1).drop("place")
+    partners = of_class[smaller].select(F.col("measures").alias(smaller), F.col("place").alias("partner"))
+    return turns.join(partners, "partner").select("good", "bad", "turn")
+
 
+def fit(known: DataFrame) -> QualityModel:
+    """Fit the model to the ``measures`` and ``label`` of documents with a ``doc_id``.
 
-def fit(values: np.ndarray, labels: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit the model; without both good and bad documents every text is just good enough."""
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
+    Without both good and bad documents every text is just good enough.
+    """
+    # Sorting reads its input twice, so the measures are saved first.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    placed = saved(place_in_order(saved(known, "labelled"), ["label"], order), "placed")
+    spread = [F.stddev_pop(F.col("measures")[i]).alias(f"m{i}") for i in range(MEASURES)]
+    found = placed.agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"), *spread).first()
+    good, bad = found["good"], found["bad"]
+    if not good or not bad:
         return QualityModel((0.0,), 0.0)
-    draw = np.random.default_rng(seed)
-    scale = values.std(axis=0) + 1e-3
-    differences = (values[draw.choice(good, PAIRS)] - values[draw.choice(bad, PAIRS)]) / scale
-    weights = np.zeros(values.shape[1])
-    for _ in range(ROUNDS):
-        wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        weights += differences.T @ wrong / PAIRS - 1e-3 * weights
-    weights /= scale
-    scores = np.sort(values @ weights)
+    scale = [found[f"m{i}"] + 1e-3 for i in range(MEASURES)]
+    # Half of the pairs are turned around: the loss is the same, and both outcomes occur.
+    sign = 1 - 2 * (F.col("turn") % 2)
+    difference = F.array(*((F.col("good")[i] - F.col("bad")[i]) * sign / scale[i] for i in range(MEASURES)))
+    pairs = preference_pairs(placed, good, bad).select(
+        array_to_vector(difference).alias("features"), (1 - F.col("turn") % 2).cast("double").alias("label")
+    )
+    regression = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3, maxIter=ROUNDS)
+    fitted = regression.fit(saved(pairs, "pairs")).coefficients.toArray()
+    weights = tuple(float(weight / size) for weight, size in zip(fitted, scale, strict=True))
+    scores = placed.select(F.lit(0).alias("all"), _weighted(F.col("measures"), weights).alias("score"))
     # Between the two scores around the quantile, so neither lies on the threshold.
-    threshold = scores[len(bad) - 1 : len(bad) + 1].mean()
-    return QualityModel(tuple(map(float, weights)), float(threshold))
+    around = place_in_order(scores, ["all"], [F.col("score")]).where(F.col("place").between(bad, bad + 1))
+    return QualityModel(weights, around.agg(F.mean("score")).first()[0])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
     """``doc_id`` and quality ``score`` (0 to 1) of every document row.
 
-    Trained on the column ``quality`` of at most ``MAX_LABELLED`` labelled documents outside the
-    held-out fold; only the texts are looked at. Null texts are empty ones; they have a score like
+    Trained on the column ``quality`` of all labelled documents outside the held-out fold; only the texts are looked at. Null texts are empty ones; they have a score like
     any other.
     """
     measured = saved(numbered(docs).select("doc_id", _measured("text").alias("measures")), "measures")
-    model = _trained(measured, labels, folds, held_out)
+    model = fit(training_rows(measured, labels, "quality", folds, held_out))
     return measured.select("doc_id", model.score(F.col("measures")).alias("score"))
 
 
@@ -99,17 +130,9 @@ def _measured(text: str | Column) -> Column:
     return per_text(lambda: measures, ArrayType(DoubleType()))(text)
 
 
-def _trained(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> QualityModel:
-    """Model of the labelled documents, which have ``measures`` or else a ``text`` to measure."""
-    sample = training_sample(docs, labels, "quality", folds, held_out, MAX_LABELLED)
-    measured = F.col("measures") if "measures" in docs.columns else _measured("text").alias("measures")
-    sample = sample.select(measured, "label").collect()
-    known = np.array([row.measures for row in sample], float).reshape(len(sample), MEASURES)
-    return fit(known, np.array([row.label for row in sample]))
-
-
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with all their columns whose score reaches the threshold."""
-    model = _trained(numbered(docs), labels)
+    measured = numbered(docs).select("doc_id", _measured("text").alias("measures"))
+    model = fit(training_rows(measured, labels, "quality", folds=4, held_out=2))
     rows = docs.select(F.struct("*").alias("row"), _measured(F.col("text").cast("string")).alias("measures"))
     return rows.where(model.score(F.col("measures")) >= THRESHOLD).select("row.*")

@@ -2,6 +2,7 @@ import pytest
 
 from scorekeep import jobs
 from scorekeep.plans import matches_sql
+from scorekeep.sources import files
 from tests.oracle import assert_same, duck
 
 
@@ -42,3 +43,11 @@ def test_player_matches_properties(spark, folder):
     )
     bad = per_match.filter((F.col("n") != 2) | (F.col("w") != 1) | (F.col("gw") != F.col("gl")))
     assert bad.count() == 0
+
+
+def test_player_matches_move_a_match_once_for_both_players(spark, sf_small, monkeypatch):
+    moved = []
+    cluster = files._cluster
+    monkeypatch.setattr(files, "_cluster", lambda df, *rest: moved.append(df.count()) or cluster(df, *rest))
+    sides = jobs.player_matches(spark, sf_small).count()
+    assert sum(moved) == sides / 2 + jobs.match_quarantine(spark, sf_small).count()
